@@ -26,7 +26,7 @@ def _col(c) -> Column:
 def iso_date(c) -> Column:
     """DATE for text that is exactly yyyy-MM-dd and a real date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_readable_decimal(c) -> Column:
