@@ -92,7 +92,7 @@ def forecast_seasonal(knots: DataFrame, horizon: int = 30, orders: int = 3,
         dates = pd.to_datetime(pdf["date"])
         first, last = dates.iloc[0], dates.iloc[-1]
         if len(pdf) < min_knots or (last - first).days < min_span_days:
-            return pd.DataFrame({c: [] for c in _FORECAST_SCHEMA.fieldNames()})
+            return pd.DataFrame(columns=_FORECAST_SCHEMA.fieldNames())
         t = (dates - first).dt.days.to_numpy(dtype=float)
         coef, *_ = np.linalg.lstsq(_design(t, orders), pdf["value"].to_numpy(dtype=float), rcond=None)
         steps = np.arange(1, horizon + 1)

@@ -242,7 +242,7 @@ def holdout_errors(knots: DataFrame, k: int = 2, min_knots: int = 4) -> DataFram
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
         if len(pdf) < min_knots:
-            return pd.DataFrame({c: [] for c in _HOLDOUT_SCHEMA.fieldNames()})
+            return pd.DataFrame(columns=_HOLDOUT_SCHEMA.fieldNames())
         x = pdf["_x"].to_numpy(dtype=float)
         y = pdf["value"].to_numpy(dtype=float)
         actual = y[1:-1]

@@ -11,6 +11,7 @@ from macroseries.operators.clean import cast_lenient, clean_rows, dedupe, provid
 from macroseries.operators.current import knots
 from macroseries.plans.tables import write_parquet
 from macroseries.session import run_folder
+from macroseries.sources import feeds as src
 from macroseries.sources.tables import read_table
 
 # Strict parsing in DuckDB: a real yyyy-MM-dd date, a plain decimal.
@@ -96,6 +97,9 @@ SELECT * FROM t WHERE date IS NOT NULL AND (
   (frequency = 'Daily, Close' AND isodow(date) >= 6)
   OR (frequency = 'Monthly' AND day(date) <> 1)
   OR (frequency = 'Quarterly' AND (day(date) <> 1 OR month(date) NOT IN (1, 4, 7, 10))))"""
+HEAVY_SERIES_SQL = """
+WITH c AS (SELECT series_id, count(*) AS approx_rows FROM raw_observations GROUP BY 1)
+SELECT series_id, approx_rows FROM c WHERE approx_rows >= 0.05 * (SELECT sum(approx_rows) FROM c)"""
 SNAPSHOT_LAND_SQL = """
 WITH l AS (SELECT series_id, arg_max(fetch_id, (arrived_at, fetch_id)) AS fetch_id
            FROM raw_observations GROUP BY 1)
@@ -271,3 +275,12 @@ def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of each series' current values."""
     return fd.approx_quantiles(knots(read_table(spark, data_dir, "observations")))
+
+
+def feed_fetch(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31",
+               timeout: float = 5.0) -> DataFrame:
+    """Download every active catalog series' CSV for a run on ``as_of``.
+
+    One row per series: the requested address, HTTP status, body or error.
+    """
+    return src.feed_fetch(src.manifest(_catalog(spark, data_dir), as_of), timeout)

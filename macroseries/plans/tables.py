@@ -47,8 +47,8 @@ def staging_reset(spark: SparkSession, name: str) -> None:
     Dropping an external table would leave its files behind for the next
     create to pick up, so the rows are removed by an empty overwrite.
     """
-    table = spark.table(_check_name(name))
-    table.limit(0).write.insertInto(name, overwrite=True)
+    schema = spark.table(_check_name(name)).schema
+    spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
 
 
 def replace_location(spark: SparkSession, name: str, location: str) -> None:

@@ -24,6 +24,7 @@ from macroseries.operators.clean import clean_rows
 from macroseries.operators.setops import except_distinct
 from macroseries.plans.load import upsert_by_key
 from macroseries.plans.tables import create_table, table_append
+from macroseries.session import shared_dir
 from macroseries.sources.tables import SCHEMAS
 
 
@@ -41,22 +42,32 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_load(spark: SparkSession, landing: str, history: str, checkpoint: str,
-                location: str, max_files: int | None = None) -> None:
+                location: str, max_files: int | None = None,
+                since: _dt.datetime | None = None) -> DataFrame:
     """Append each micro-batch's new (series_id, date, value) rows to history.
 
     Every batch cleans its rows (NULL values become 0.0) and subtracts a
     fresh read of history, which includes rows of earlier batches.  If a
     batch is replayed after a failure, the rows it already appended are in
     history and are subtracted, so the load stays exactly-once in effect.
+    Returns the rows appended since ``since`` (default: the start of this
+    call), so a restarted load can report everything it appended.
     """
+    shared_dir(spark)
+    since = since or _dt.datetime.now().replace(microsecond=0)
     create_table(spark, history, SCHEMAS["observations"], f"{location}/history")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        new = except_distinct(clean_rows(batch, 0.0), spark.table(history)).checkpoint()
+        session = batch.sparkSession
+        session.catalog.refreshTable(history)
+        new = except_distinct(clean_rows(batch, 0.0), session.table(history)).checkpoint()
         stamp = F.lit(_dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
         table_append(new.select("series_id", "date", "value", F.lit(None).cast("date"), stamp), history)
 
     _run(raw_stream(spark, landing, max_files).writeStream.foreachBatch(append_batch), checkpoint)
+    spark.catalog.refreshTable(history)
+    stamp = F.lit(since).cast("timestamp_ntz")
+    return spark.table(history).where(F.col("loaded_at") >= stamp).select("series_id", "date", "value")
 
 
 def stream_distinct(spark: SparkSession, landing: str, out: str, checkpoint: str,
