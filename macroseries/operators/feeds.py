@@ -45,16 +45,16 @@ def run_outcomes(labelled: DataFrame) -> DataFrame:
 def stale_feeds(labelled: DataFrame, catalog: DataFrame, max_age_days: int = 7) -> DataFrame:
     """Active series whose last good request is older than ``max_age_days``
     at the last run date of the log, or that never had one."""
-    last_run = labelled.agg(F.max("run_date").alias("_last_run"))
+    last_run = labelled.agg(F.max("run_date")).scalar()
     last_good = (labelled.where(F.col("status") == "ok")
                  .groupBy("series_id").agg(F.max("run_date").alias("last_good_run")))
     active = catalog.where(F.col("active")).select("series_id")
-    joined = active.join(last_good, "series_id", "left").crossJoin(F.broadcast(last_run))
+    joined = active.join(last_good, "series_id", "left")
     stale = F.col("last_good_run").isNull() | (
-        F.col("last_good_run") < F.date_sub("_last_run", max_age_days))
+        F.col("last_good_run") < F.date_sub(last_run, max_age_days))
     return joined.where(stale).select(
         "series_id", "last_good_run",
-        F.datediff("_last_run", "last_good_run").cast("int").alias("days_stale"))
+        F.datediff(last_run, "last_good_run").cast("int").alias("days_stale"))
 
 
 def late_arrivals(fetch_log: DataFrame, max_delay_hours: int = 24) -> DataFrame:
@@ -189,9 +189,8 @@ def heavy_series(raw: DataFrame, share: float = 0.05) -> DataFrame:
     approximation; the total comes from those counts, not a second scan.
     """
     counts = raw.groupBy("series_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("approx_rows") >= F.lit(share) * F.col("_n"))
+    total = counts.agg(F.sum("approx_rows")).scalar()
+    return (counts.where(F.col("approx_rows") >= F.lit(share) * total)
             .select("series_id", F.col("approx_rows").cast("bigint")))
 
 
