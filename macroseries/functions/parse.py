@@ -3,7 +3,9 @@
 Feeds print dates and numbers as text.  A load must not fail on one bad
 line, so every parser here returns NULL for text it cannot read instead of
 raising (Spark's ANSI casts would raise).  All of them are built-in
-expressions and stay inside whole-stage code generation.
+expressions and stay inside whole-stage code generation: a pattern check
+decides readability, and a plain cast (which ignores outer white space and
+rejects impossible dates such as 2023-02-30) does the conversion.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def _col(c) -> Column:
 def iso_date(c) -> Column:
     """DATE for text that is exactly yyyy-MM-dd and a real date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def is_readable_decimal(c) -> Column:
@@ -40,8 +42,7 @@ def decimal_value(c) -> Column:
     ``10.50`` and ``10.5`` give the same value.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN),
-                  F.regexp_extract(c, DECIMAL_PATTERN, 1).cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def is_missing(c) -> Column:

@@ -145,11 +145,20 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     """Each landed file against the previous file of its series.
 
     Counts dates added, removed, changed and unchanged (NULL equals NULL).
+    Raw rows are reduced once to one row per (series, file, date); rows
+    with an unreadable date are kept under a NULL date so that a file with
+    no valid line still gets its row.  Both the file list and the dates
+    derive from that one aggregate, so the raw table is scanned once.
     """
-    files = raw.groupBy("series_id", "fetch_id").agg(F.max("arrived_at").alias("arrived_at"))
+    typed = raw.select("series_id", "fetch_id", "arrived_at", "line_no",
+                       iso_date("date").alias("date"), decimal_value("value").alias("value"))
+    per_date = typed.groupBy("series_id", "fetch_id", "date").agg(
+        F.max("arrived_at").alias("arrived_at"), F.max(F.struct("line_no", "value")).alias("_last"))
+    files = per_date.groupBy("series_id", "fetch_id").agg(F.max("arrived_at").alias("arrived_at"))
     files = previous_row(files, ["series_id"], "arrived_at", ["fetch_id"], ["fetch_id"])
-    pairs = files.select("series_id", "fetch_id", F.col("prev_fetch_id"))
-    dates = file_dates(raw)
+    pairs = files.select("series_id", "fetch_id", "prev_fetch_id")
+    dates = per_date.where(F.col("date").isNotNull()).select(
+        "series_id", "fetch_id", "date", F.col("_last.value").alias("value"))
     key = ["series_id", "fetch_id", "date"]
     cur = dates.withColumn("_in_cur", F.lit(True))
     prev = (dates.withColumnRenamed("fetch_id", "prev_fetch_id")
