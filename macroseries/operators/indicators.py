@@ -25,6 +25,15 @@ def region_pairs(catalog: DataFrame) -> DataFrame:
     return market.join(gdp, "region")
 
 
+def paired_history(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """History rows of the market and GDP series only, selected before any
+    aggregation so the indicator never shuffles unrelated series."""
+    pairs = region_pairs(catalog)
+    ids = (pairs.select(F.col("market_id").alias("series_id"))
+           .unionByName(pairs.select(F.col("gdp_id").alias("series_id"))))
+    return history.join(ids, "series_id", "left_semi")
+
+
 def _ratio(num: str, den: str):
     return F.when(F.col(den) != 0, F.col(num) / F.col(den))
 

@@ -140,6 +140,8 @@ def _knots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_only(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows of daily series only; applied to history before any aggregation
+    so the shuffles carry only the series a job needs."""
     daily = catalog.where(F.col("frequency") == cal.DAILY).select("series_id")
     return df.join(daily, "series_id", "left_semi")
 
@@ -156,7 +158,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_daily_table(history: DataFrame, catalog: DataFrame, location: str) -> DataFrame:
     """Write every daily series on a full calendar with gaps filled by its mean."""
-    current = _daily_only(current_values(history), catalog)
+    current = current_values(_daily_only(history, catalog))
     write_parquet(cal.repair_daily(current.select("series_id", "date", "value")), location)
     return history.sparkSession.read.parquet(location)
 
@@ -169,19 +171,19 @@ def daily_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly average of each daily series."""
-    k = _daily_only(_knots(spark, data_dir), _catalog(spark, data_dir))
+    k = knots(_daily_only(_history(spark, data_dir), _catalog(spark, data_dir)))
     return cal.downsample_mean(k, "month")
 
 
 def downsample_weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly close (last observed value, Monday-to-Sunday weeks) of each daily series."""
-    k = _daily_only(_knots(spark, data_dir), _catalog(spark, data_dir))
+    k = knots(_daily_only(_history(spark, data_dir), _catalog(spark, data_dir)))
     return cal.downsample_close(k, "week")
 
 
 def weekday_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of weekdays without a usable value inside each daily series."""
-    return cal.weekday_gaps(_daily_only(_knots(spark, data_dir), _catalog(spark, data_dir)))
+    return cal.weekday_gaps(knots(_daily_only(_history(spark, data_dir), _catalog(spark, data_dir))))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,5 +241,5 @@ def write_forecasts(forecasts: DataFrame, location: str) -> DataFrame:
 def series_forecast_job(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
     """Trend forecasts of every active series, written to the forecast table."""
     catalog = _catalog(spark, data_dir).where(F.col("active")).select("series_id")
-    k = _knots(spark, data_dir).join(catalog, "series_id", "left_semi")
+    k = knots(_history(spark, data_dir).join(catalog, "series_id", "left_semi"))
     return write_forecasts(fc.forecast_trend(k, horizon), run_folder(spark, "forecasts"))

@@ -62,7 +62,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_table(history: DataFrame, catalog: DataFrame, location: str,
                     method: str = "linear") -> DataFrame:
     """Write the daily market-to-GDP indicator, partitioned by region."""
-    ratio = ind.daily_ratio(knots(history), catalog, method)
+    ratio = ind.daily_ratio(knots(ind.paired_history(history, catalog)), catalog, method)
     write_parquet(ratio, location, partition_by=("region",), sort_within=("date",))
     return history.sparkSession.read.parquet(location).select(
         "region", "date", "market_value", "gdp_value", "ratio")
@@ -76,15 +76,20 @@ def market_to_gdp_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_to_gdp_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily market index over spline-interpolated GDP per region."""
-    return ind.daily_ratio(knots(_history(spark, data_dir)), _catalog(spark, data_dir), "spline")
+    catalog = _catalog(spark, data_dir)
+    history = ind.paired_history(_history(spark, data_dir), catalog)
+    return ind.daily_ratio(knots(history), catalog, "spline")
 
 
 def market_to_gdp_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-average market index over each quarter's GDP per region."""
-    return ind.quarterly_ratio(knots(_history(spark, data_dir)), _catalog(spark, data_dir))
+    catalog = _catalog(spark, data_dir)
+    history = ind.paired_history(_history(spark, data_dir), catalog)
+    return ind.quarterly_ratio(knots(history), catalog)
 
 
 def market_to_gdp_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market index over the GDP figure published by each day, per region."""
-    history = _history(spark, data_dir)
-    return ind.point_in_time_ratio(knots(history), history, _catalog(spark, data_dir))
+    catalog = _catalog(spark, data_dir)
+    history = ind.paired_history(_history(spark, data_dir), catalog)
+    return ind.point_in_time_ratio(knots(history), history, catalog)
