@@ -160,16 +160,20 @@ def replay_changes(raw: DataFrame, fetch_log: DataFrame, history: DataFrame,
     The replay is a ``lag`` over each (series_id, date): its window holds
     the deliveries of one observation, never a whole series.
     """
-    files = raw.groupBy("series_id", "fetch_id").agg(F.max("arrived_at").alias("arrived_at"))
+    typed = raw.select("series_id", "fetch_id", "line_no",
+                       iso_date("date").alias("date"), decimal_value("value").alias("value"))
+    typed = typed.where(F.col("date").isNotNull())
     if applied is not None:
-        files = files.join(applied, ["series_id", "fetch_id"], "left_anti")
-    rows = file_dates(raw.join(files.select("series_id", "fetch_id"), ["series_id", "fetch_id"], "left_semi"))
-    rows = rows.join(files, ["series_id", "fetch_id"]).select(
-        "series_id", "date", "value", "fetch_id", "arrived_at", F.lit(1).alias("_src"))
+        typed = typed.join(applied, ["series_id", "fetch_id"], "left_anti")
+    per_file = typed.groupBy("series_id", "fetch_id", "date").agg(
+        F.max(F.struct("line_no", "value")).alias("_last"))
+    arrivals = raw.groupBy("series_id", "fetch_id").agg(F.max("arrived_at").alias("arrived_at"))
+    rows = per_file.join(arrivals, ["series_id", "fetch_id"]).select(
+        "series_id", "date", F.col("_last.value").alias("value"), "fetch_id", "arrived_at",
+        F.lit(1).alias("_src"))
     start = current_values(history).select(
         "series_id", "date", "value", F.lit(None).cast("bigint").alias("fetch_id"),
         F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(0).alias("_src"))
-    start = start.join(rows.select("series_id", "date").distinct(), ["series_id", "date"], "left_semi")
     w = Window.partitionBy("series_id", "date").orderBy("_src", "arrived_at", "fetch_id")
     prev = F.lag(F.struct(F.col("value").alias("v"))).over(w)
     seq = start.unionByName(rows).withColumn("_prev", prev)
