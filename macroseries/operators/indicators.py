@@ -47,22 +47,32 @@ def _gdp_knots(knots: DataFrame, pairs: DataFrame) -> DataFrame:
     return knots.join(pairs.select(F.col("gdp_id").alias("series_id")), "series_id", "left_semi")
 
 
-def daily_ratio(knots: DataFrame, catalog: DataFrame, method: str = "linear") -> DataFrame:
-    """Daily market value over GDP interpolated to that day.
-
-    Market days outside the GDP knot range give no row; a zero GDP gives a
-    NULL ratio.
+def indicator_ratio(market: DataFrame, gdp: DataFrame, method: str = "linear",
+                    key: str = "region") -> DataFrame:
+    """Daily market value over GDP interpolated to that day, per ``key``.
+
+    Both inputs hold (key, date, value) with usable values only.  GDP is
+    interpolated per key (``linear`` or ``spline``) between its knots;
+    market days outside the GDP knot range give no row and a zero GDP gives
+    a NULL ratio.  Columns: key, date, market_value, gdp_value, ratio.
     """
-    pairs = region_pairs(catalog)
     interp = {"linear": interp_linear, "spline": interp_spline}[method]
-    gdp_daily = interp(_gdp_knots(knots, pairs)).join(
-        pairs.select("region", F.col("gdp_id").alias("series_id")), "series_id").select(
-        "region", "date", F.col("value").alias("gdp_value"))
-    joined = _market(knots, pairs).join(gdp_daily, ["region", "date"])
-    return joined.select("region", "date", "market_value", "gdp_value",
+    gdp_daily = interp(gdp.select(F.col(key).alias("series_id"), "date", "value")).select(
+        F.col("series_id").alias(key), "date", F.col("value").alias("gdp_value"))
+    joined = market.select(key, "date", F.col("value").alias("market_value")).join(gdp_daily, [key, "date"])
+    return joined.select(key, "date", "market_value", "gdp_value",
                          _ratio("market_value", "gdp_value").alias("ratio"))
 
 
+def daily_ratio(knots: DataFrame, catalog: DataFrame, method: str = "linear") -> DataFrame:
+    """Daily market-to-GDP ratio of every region the catalog pairs."""
+    pairs = region_pairs(catalog)
+    market = knots.join(pairs.select("region", F.col("market_id").alias("series_id")), "series_id")
+    gdp = knots.join(pairs.select("region", F.col("gdp_id").alias("series_id")), "series_id")
+    return indicator_ratio(market.select("region", "date", "value"), gdp.select("region", "date", "value"),
+                           method)
+
+
 def quarterly_ratio(knots: DataFrame, catalog: DataFrame) -> DataFrame:
     """Average market value over each GDP figure's quarter, divided by it.
 

@@ -150,12 +150,22 @@ def interp_spline(knots: DataFrame) -> DataFrame:
     return days.select("series_id", "date", value.alias("value"), _is_knot().alias("is_knot"))
 
 
-def interp_ensemble(knots: DataFrame, k: int = 2) -> DataFrame:
-    """Equal-weight mean of linear, nearest-knot (k) and spline values."""
+def interp_ensemble(knots: DataFrame, k: int = 2,
+                    weights: tuple[float, float, float] | None = None) -> DataFrame:
+    """Weighted mean of linear, nearest-knot (k) and spline values.
+
+    ``weights`` are (linear, nearest-knot, spline); the default is equal
+    weights, the plain mean of the three.
+    """
     seg = _segments(spline_knots(knots), k).withColumns(
         {"_m0": F.col("_m"), "_m1": F.lead("_m").over(_w())})
     days = _explode_days(seg, "_cands", "_m0", "_m1")
-    value = F.when(_is_knot(), F.col("_v0")).otherwise((_linear() + _knn(k) + _spline()) / 3)
+    if weights is None:
+        mixed = (_linear() + _knn(k) + _spline()) / 3
+    else:
+        wl, wk, ws = (float(w) for w in weights)
+        mixed = (_linear() * wl + _knn(k) * wk + _spline() * ws) / (wl + wk + ws)
+    value = F.when(_is_knot(), F.col("_v0")).otherwise(mixed)
     return days.select("series_id", "date", value.alias("value"), _is_knot().alias("is_knot"))
 
 

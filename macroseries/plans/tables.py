@@ -29,11 +29,17 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
-                 partitioned_by: tuple[str, ...] = ()) -> None:
-    """Create a Parquet table at ``location`` if the name is not taken."""
+                 partitioned_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
+    """Create a table at ``location`` if the name is not taken.
+
+    ``fmt`` is ``parquet`` (the default) or ``csv`` for comma-delimited
+    text tables as older pipelines keep them.
+    """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported table format: {fmt}")
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_name(name)} ({_ddl(schema)}) "
-              f"USING parquet{parts} LOCATION '{location}'")
+              f"USING {fmt}{parts} LOCATION '{location}'")
 
 
 def table_append(df: DataFrame, name: str) -> None:

@@ -191,3 +191,17 @@ def test_ratio_zero_gdp_and_range(spark):
     got = {(r.date - D0).days: r.ratio for r in ind.daily_ratio(k, catalog).collect()}
     # GDP crosses zero on day 1; day 5 is past the last GDP knot.
     assert got == {0: 5.0, 1: None}
+
+
+def test_weighted_ensemble_and_api(spark):
+    from macroseries import api
+
+    k = _knots(spark, WORKED)
+    equal = _by_day(api.interp_ensemble(k, weights=(1, 1, 1)))
+    assert equal[1] == pytest.approx(12.979167, abs=1e-6)
+    linear_only = _by_day(api.interp_ensemble(k, weights=(1, 0, 0)))
+    assert linear_only[1] == pytest.approx(12.0)
+    assert api.forecast(_knots(spark, [(0, 1), (1, 3), (2, 5), (3, 7)]), horizon=1).collect()[0].value \
+        == pytest.approx(9.0)
+    closes = api.downsample(k, "week", "close").collect()
+    assert sum(1 for _ in closes) >= 2
