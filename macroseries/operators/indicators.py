@@ -126,3 +126,41 @@ def point_in_time_ratio(market_knots: DataFrame, gdp_history: DataFrame, catalog
                         F.col("_known.gdp_date").alias("gdp_date"),
                         F.col("_known.value").alias("gdp_value"),
                         _ratio("market_value", "_known.value").alias("ratio"))
+
+
+def _kind_knots(knots: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
+    ids = catalog.where(F.col("kind") == kind).select("series_id", "region")
+    return knots.join(ids, "series_id")
+
+
+def gdp_growth(knots: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Growth of each GDP figure against the figure one quarter and one year earlier.
+
+    The earlier figure is found by an equi-join on the date shifted by 3 and
+    12 months, so a missing quarter gives NULL growth rather than a growth
+    over a longer span.  Columns: region, series_id, date, value, qoq
+    (fraction), qoq_annualized ((1 + qoq)^4 - 1), yoy.
+    """
+    gdp = _kind_knots(knots, catalog, GDP_KIND).select("region", "series_id", "date", "value")
+    earlier = gdp.select("series_id", F.col("date").alias("_d"), F.col("value").alias("_v"))
+    q = earlier.select("series_id", F.add_months("_d", 3).alias("date"), F.col("_v").alias("_q"))
+    y = earlier.select("series_id", F.add_months("_d", 12).alias("date"), F.col("_v").alias("_y"))
+    joined = gdp.join(q, ["series_id", "date"], "left").join(y, ["series_id", "date"], "left")
+    qoq = F.col("value") / F.col("_q") - 1
+    return joined.select("region", "series_id", "date", "value", qoq.alias("qoq"),
+                         (F.pow(qoq + 1, 4) - 1).alias("qoq_annualized"),
+                         (F.col("value") / F.col("_y") - 1).alias("yoy"))
+
+
+def yield_policy_spread(knots: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily spread of each region's ten-year bond yield over its policy rate.
+
+    One row per region and date where both have a usable value.
+    """
+    bond = _kind_knots(knots, catalog, "bond_yield").select(
+        "region", "date", F.col("value").alias("bond_yield"))
+    policy = _kind_knots(knots, catalog, "policy_rate").select(
+        "region", "date", F.col("value").alias("policy_rate"))
+    joined = bond.join(policy, ["region", "date"])
+    return joined.select("region", "date", "bond_yield", "policy_rate",
+                         (F.col("bond_yield") - F.col("policy_rate")).alias("spread"))

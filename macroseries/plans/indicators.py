@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macroseries.operators import indicators as ind
 from macroseries.operators.current import knots
@@ -50,6 +51,22 @@ best AS (
   GROUP BY m.region, m.date, m.market_value)
 SELECT region, date, market_value, gdp_date, gdp_value, market_value / gdp_value AS ratio FROM best"""
 
+GDP_GROWTH_SQL = f"""
+WITH {CURRENT_SQL},
+g AS (SELECT c.region, k.series_id, k.date, k.value FROM knots k
+      JOIN series_catalog c ON k.series_id = c.series_id WHERE c.kind = 'gdp')
+SELECT g.region, g.series_id, g.date, g.value, g.value / q.value - 1 AS qoq,
+       pow(g.value / q.value - 1 + 1, 4) - 1 AS qoq_annualized, g.value / y.value - 1 AS yoy
+FROM g LEFT JOIN g q ON q.series_id = g.series_id AND q.date + INTERVAL 3 MONTH = g.date
+       LEFT JOIN g y ON y.series_id = g.series_id AND y.date + INTERVAL 12 MONTH = g.date"""
+YIELD_POLICY_SPREAD_SQL = f"""
+WITH {CURRENT_SQL},
+k AS (SELECT c.region, c.kind, k.date, k.value FROM knots k JOIN series_catalog c
+      ON k.series_id = c.series_id)
+SELECT b.region, b.date, b.value AS bond_yield, p.value AS policy_rate, b.value - p.value AS spread
+FROM k b JOIN k p ON b.region = p.region AND b.date = p.date
+WHERE b.kind = 'bond_yield' AND p.kind = 'policy_rate'"""
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
@@ -93,3 +110,21 @@ def market_to_gdp_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame
     catalog = _catalog(spark, data_dir)
     history = ind.paired_history(_history(spark, data_dir), catalog)
     return ind.point_in_time_ratio(knots(history), history, catalog)
+
+
+def _kinds_history(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    catalog = _catalog(spark, data_dir)
+    ids = catalog.where(F.col("kind").isin(*kinds)).select("series_id")
+    return _history(spark, data_dir).join(ids, "series_id", "left_semi"), catalog
+
+
+def gdp_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-on-quarter (also annualized) and year-on-year growth of every GDP series."""
+    history, catalog = _kinds_history(spark, data_dir, (ind.GDP_KIND,))
+    return ind.gdp_growth(knots(history), catalog)
+
+
+def yield_policy_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ten-year yield minus policy rate per region."""
+    history, catalog = _kinds_history(spark, data_dir, ("bond_yield", "policy_rate"))
+    return ind.yield_policy_spread(knots(history), catalog)
