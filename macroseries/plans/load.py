@@ -82,7 +82,7 @@ def load_cycle(spark: SparkSession, raw: DataFrame, history: str, staging: str,
     ensure_tables(spark, history, staging, location)
     increment = stage_increment(raw, spark.table(history), fill)
     increment.write.insertInto(staging, overwrite=True)
-    loaded_at = _dt.datetime.now().replace(microsecond=0)
+    loaded_at = _dt.datetime.now()
     table_append(_stamp(spark.table(staging), loaded_at), history)
     staging_reset(spark, staging)
     return appended_rows(spark, history, loaded_at)
@@ -197,7 +197,7 @@ def vintage_replay_run(spark: SparkSession, raw: DataFrame, fetch_log: DataFrame
                                               T.StructField("fetch_id", T.LongType())]),
                  f"{location}/ledger")
     changes = replay_changes(raw, fetch_log, spark.table(history), spark.table(ledger)).checkpoint()
-    loaded_at = _dt.datetime.now().replace(microsecond=0)
+    loaded_at = _dt.datetime.now()
     table_append(_stamp(changes, loaded_at, vintage="vintage_date"), history)
     new_files = raw.select("series_id", "fetch_id").distinct().join(
         spark.table(ledger), ["series_id", "fetch_id"], "left_anti").checkpoint()

@@ -54,14 +54,14 @@ def stream_load(spark: SparkSession, landing: str, history: str, checkpoint: str
     call), so a restarted load can report everything it appended.
     """
     shared_dir(spark)
-    since = since or _dt.datetime.now().replace(microsecond=0)
+    since = since or _dt.datetime.now()
     create_table(spark, history, SCHEMAS["observations"], f"{location}/history")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         session.catalog.refreshTable(history)
         new = except_distinct(clean_rows(batch, 0.0), session.table(history)).checkpoint()
-        stamp = F.lit(_dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+        stamp = F.lit(_dt.datetime.now()).cast("timestamp_ntz")
         table_append(new.select("series_id", "date", "value", F.lit(None).cast("date"), stamp), history)
 
     _run(raw_stream(spark, landing, max_files).writeStream.foreachBatch(append_batch), checkpoint)
