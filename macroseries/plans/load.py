@@ -44,8 +44,23 @@ def stage_increment(raw: DataFrame, history: DataFrame, fill: float | None = 0.0
     missing value becomes ``fill`` (0.0 as history stores it; None keeps
     NULL).  A value revised since the last load is a new row; trailing
     zeros and outer spaces never make a row new.
+
+    Only history rows of series present in the snapshot can match, so
+    history is first cut to those series (a semi-join against the
+    snapshot's distinct series, broadcast when adaptive execution measures
+    it small) and the anti join shuffles only that part of history.
+    """
+    return except_distinct(clean_rows(raw, fill), history_of_series(history, raw))
+
+
+def history_of_series(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """History (series_id, date, value) of the series that occur in ``rows``.
+
+    A null-safe semi-join against the distinct series of ``rows``; it lets a
+    comparison with history shuffle only the series being loaded.
     """
-    return except_distinct(clean_rows(raw, fill), history.select(*OBS))
+    present = rows.select(F.col("series_id").alias("_sid")).distinct()
+    return history.select(*OBS).join(present, F.col("series_id").eqNullSafe(F.col("_sid")), "left_semi")
 
 
 def merge_new(staging: DataFrame, history: DataFrame) -> DataFrame:
