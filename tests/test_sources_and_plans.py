@@ -138,3 +138,39 @@ def test_no_cartesian_products(spark, job):
 def test_census_prunes_raw_columns(spark):
     plan = feeds.missing_value_census(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<series_id:string,date:string,value:string>" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [history.latest_value_per_series, feeds.missing_value_census,
+                                 feeds.snapshot_changes, feeds.date_value_dedupe])
+def test_jvm_only_jobs_have_no_python_stage(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert python_node not in plan
+
+
+def test_interpolation_python_runs_on_knots_only(spark):
+    from macroseries.plans import alignment
+
+    plan = _plan(alignment.interp_spline(spark, data_dir("sf0.001")))
+    # One grouped pandas step (the spline solve); the day grid is a JVM explode.
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert "Generate explode" in plan
+    assert "FlatMapGroupsInPandas" not in _plan(alignment.interp_linear(spark, data_dir("sf0.001")))
+
+
+def test_increment_prunes_history_to_loaded_series(spark):
+    from macroseries.plans import increments
+
+    plan = _plan(increments.stage_increment_query(spark, data_dir("sf0.001")))
+    assert "LeftSemi" in plan and "LeftAnti" in plan
+
+
+def test_current_values_group_by_series_and_date(spark):
+    from macroseries.operators.current import current_values
+
+    plan = _plan(current_values(read_table(spark, data_dir("sf0.001"), "observations")))
+    assert "hashpartitioning(series_id" in plan and "date" in plan.split("hashpartitioning(")[1].split(")")[0]
