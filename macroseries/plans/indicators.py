@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.operators import forecast as fc
 from macroseries.operators import indicators as ind
 from macroseries.operators.current import knots
 from macroseries.plans.history import CURRENT_SQL
@@ -18,18 +19,18 @@ pairs AS (SELECT m.region, m.series_id AS market_id, g.series_id AS gdp_id
           WHERE m.kind = 'equity_index' AND g.kind = 'gdp'),
 market AS (SELECT p.region, k.date, k.value AS market_value FROM knots k JOIN pairs p ON k.series_id = p.market_id),
 gdp AS (SELECT p.region, k.date, k.value FROM knots k JOIN pairs p ON k.series_id = p.gdp_id)"""
-MARKET_TO_GDP_RATIO_SQL = f"""
-WITH {CURRENT_SQL}, {_PAIRS},
+_DAILY_RATIO = """
 seg AS (SELECT region, date AS d0, value AS v0, lead(date) OVER w AS d1, lead(value) OVER w AS v1
         FROM gdp WINDOW w AS (PARTITION BY region ORDER BY date)),
 daily AS (SELECT *, CAST(unnest(generate_series(d0, coalesce(d1 - 1, d0), INTERVAL 1 DAY)) AS DATE) AS date
           FROM seg),
 g AS (SELECT region, date,
         CASE WHEN date = d0 THEN v0 ELSE v0 + (v1 - v0) * (date - d0) / (d1 - d0) END AS gdp_value
-      FROM daily)
-SELECT m.region, m.date, m.market_value, g.gdp_value,
-       CASE WHEN g.gdp_value <> 0 THEN m.market_value / g.gdp_value END AS ratio
-FROM market m JOIN g ON m.region = g.region AND m.date = g.date"""
+      FROM daily),
+ratio AS (SELECT m.region, m.date, m.market_value, g.gdp_value,
+                 CASE WHEN g.gdp_value <> 0 THEN m.market_value / g.gdp_value END AS ratio
+          FROM market m JOIN g ON m.region = g.region AND m.date = g.date)"""
+MARKET_TO_GDP_RATIO_SQL = f"WITH {CURRENT_SQL}, {_PAIRS}, {_DAILY_RATIO} SELECT * FROM ratio"
 MARKET_TO_GDP_QUARTERLY_SQL = f"""
 WITH {CURRENT_SQL}, {_PAIRS}
 SELECT g.region, g.date AS quarter, avg(m.market_value) AS market_avg, count(*) AS n_days,
@@ -67,6 +68,16 @@ SELECT b.region, b.date, b.value AS bond_yield, p.value AS policy_rate, b.value
 FROM k b JOIN k p ON b.region = p.region AND b.date = p.date
 WHERE b.kind = 'bond_yield' AND p.kind = 'policy_rate'"""
 
+INDICATOR_FORECAST_SQL = f"""
+WITH {CURRENT_SQL}, {_PAIRS}, {_DAILY_RATIO},
+k AS (SELECT region, date, ratio AS value FROM ratio WHERE ratio IS NOT NULL AND NOT isnan(ratio)),
+t AS (SELECT *, CAST(date - min(date) OVER (PARTITION BY region) AS DOUBLE) AS t FROM k),
+fit AS (SELECT region, regr_slope(value, t) AS b, regr_intercept(value, t) AS a,
+               min(date) AS first, max(date) AS last, count(*) AS n FROM t GROUP BY 1)
+SELECT region, CAST(last + CAST(h AS INTEGER) AS DATE) AS date, CAST(h AS INTEGER) AS horizon,
+       a + b * CAST((last + CAST(h AS INTEGER)) - first AS DOUBLE) AS value
+FROM fit, generate_series(1, 30) g(h) WHERE n >= 2"""
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
@@ -128,3 +139,12 @@ def yield_policy_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ten-year yield minus policy rate per region."""
     history, catalog = _kinds_history(spark, data_dir, ("bond_yield", "policy_rate"))
     return ind.yield_policy_spread(knots(history), catalog)
+
+
+def indicator_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Least-squares trend forecast of each region's daily market-to-GDP ratio."""
+    catalog = _catalog(spark, data_dir)
+    ratio = ind.daily_ratio(knots(ind.paired_history(_history(spark, data_dir), catalog)), catalog)
+    series = ratio.where(F.col("ratio").isNotNull() & ~F.isnan("ratio")).select(
+        F.col("region").alias("series_id"), "date", F.col("ratio").alias("value"))
+    return fc.forecast_trend(series, horizon).withColumnRenamed("series_id", "region")
