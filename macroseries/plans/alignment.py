@@ -112,6 +112,15 @@ fit AS (SELECT series_id, regr_slope(value, t) AS b, regr_intercept(value, t) AS
 SELECT series_id, CAST(last + CAST(h AS INTEGER) AS DATE) AS date, CAST(h AS INTEGER) AS horizon,
        a + b * CAST((last + CAST(h AS INTEGER)) - first AS DOUBLE) AS value
 FROM fit, generate_series(1, 30) g(h) WHERE n >= 2"""
+SERIES_FORECAST_JOB_SQL = f"""
+WITH {CURRENT_SQL},
+active AS (SELECT k.* FROM knots k SEMI JOIN series_catalog c ON k.series_id = c.series_id AND c.active),
+t AS (SELECT *, CAST(date - min(date) OVER (PARTITION BY series_id) AS DOUBLE) AS t FROM active),
+fit AS (SELECT series_id, regr_slope(value, t) AS b, regr_intercept(value, t) AS a,
+               min(date) AS first, max(date) AS last, count(*) AS n FROM t GROUP BY 1)
+SELECT series_id, CAST(last + CAST(h AS INTEGER) AS DATE) AS date, CAST(h AS INTEGER) AS horizon,
+       a + b * CAST((last + CAST(h AS INTEGER)) - first AS DOUBLE) AS value
+FROM fit, generate_series(1, 30) g(h) WHERE n >= 2"""
 FORECAST_BACKTEST_SQL = f"""
 WITH {CURRENT_SQL},
 t AS (SELECT *, CAST(date - min(date) OVER (PARTITION BY series_id) AS DOUBLE) AS t FROM knots),
