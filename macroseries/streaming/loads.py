@@ -101,8 +101,11 @@ def stream_latest(spark: SparkSession, landing: str, table: str, checkpoint: str
                             F.col("_l.fetch_id").alias("fetch_id"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table)
+        # The upsert reads the batch several times; materialize the batch's
+        # changed keys once instead of re-running the stateful aggregate.
+        upsert_by_key(batch.checkpoint(), table)
 
+    shared_dir(spark)
     _run(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return spark.read.parquet(table).select("series_id", "date", "value", "fetch_id")
 
