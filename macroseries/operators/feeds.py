@@ -146,23 +146,21 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     """Each landed file against the previous file of its series.
 
     Counts dates added, removed, changed and unchanged (NULL equals NULL).
-    Raw rows are reduced to one row per (series, file, date); rows with an
-    unreadable date are kept under a NULL date so that a file with no
-    valid line still gets its row.  The file list with each file's
-    predecessor (one row per file) is checkpointed, so the large side is
-    not recomputed for each of its uses.
+    The file list comes from a scan of three untyped columns, gets each
+    file's predecessor and is checkpointed (one row per file), since two
+    joins read it.  Raw rows are typed once per branch and reduced to one
+    row per (series, file, date).
     """
     shared_dir(raw.sparkSession)
-    typed = raw.select("series_id", "fetch_id", "arrived_at", "line_no",
+    typed = raw.select("series_id", "fetch_id", "line_no",
                        iso_date("date").alias("date"), decimal_value("value").alias("value"))
-    per_date = typed.groupBy("series_id", "fetch_id", "date").agg(
-        F.max("arrived_at").alias("arrived_at"), F.max(F.struct("line_no", "value")).alias("_last"))
-    files = per_date.groupBy("series_id", "fetch_id").agg(F.max("arrived_at").alias("arrived_at"))
+    per_date = typed.where(F.col("date").isNotNull()).groupBy("series_id", "fetch_id", "date").agg(
+        F.max(F.struct("line_no", "value")).alias("_last"))
+    files = raw.groupBy("series_id", "fetch_id").agg(F.max("arrived_at").alias("arrived_at"))
     files = previous_row(files, ["series_id"], "arrived_at", ["fetch_id"], ["fetch_id"])
     # One row per file: materialized once, as it is read by two joins.
     pairs = files.select("series_id", "fetch_id", "prev_fetch_id").checkpoint()
-    dates = per_date.where(F.col("date").isNotNull()).select(
-        "series_id", "fetch_id", "date", F.col("_last.value").alias("value"))
+    dates = per_date.select("series_id", "fetch_id", "date", F.col("_last.value").alias("value"))
     key = ["series_id", "fetch_id", "date"]
     cur = dates.withColumn("_in_cur", F.lit(True))
     prev = (dates.withColumnRenamed("fetch_id", "prev_fetch_id")
