@@ -174,3 +174,21 @@ def test_current_values_group_by_series_and_date(spark):
 
     plan = _plan(current_values(read_table(spark, data_dir("sf0.001"), "observations")))
     assert "hashpartitioning(series_id" in plan and "date" in plan.split("hashpartitioning(")[1].split(")")[0]
+
+
+def test_landed_csv_feeds_load_like_table_rows(spark):
+    from macroseries.plans.load import stage_increment
+    from macroseries.sources.tables import SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="landed-")
+    # Made-up feed files: a repeated header line, an HTML error page saved
+    # as a file, missing-value tokens, a thousands comma and padded values.
+    _write(f"{root}/AAA/f1.csv", "DATE,AAA\n2024-01-02,1.50\nDATE,AAA\n2024-01-03,.\n2024-01-04, 2.0 \n")
+    _write(f"{root}/BBB/f2.csv", "observation_date,VALUE\n2024-01-02,\"1,000\"\n2024/01/03,4\n2024-01-05,#N/A\n")
+    _write(f"{root}/CCC/f3.csv", "DATE,CCC\n<html><body>Service unavailable</body></html>\n")
+    landed = src.landed_csv_scan(spark, root)
+    assert landed.count() == 8
+    empty = spark.createDataFrame([], SCHEMAS["observations"])
+    got = sorted((r.series_id, r.date.isoformat(), r.value) for r in stage_increment(landed, empty).collect())
+    assert got == [("AAA", "2024-01-02", 1.5), ("AAA", "2024-01-03", 0.0), ("AAA", "2024-01-04", 2.0),
+                   ("BBB", "2024-01-02", 0.0), ("BBB", "2024-01-05", 0.0)]
