@@ -78,6 +78,21 @@ SELECT region, CAST(last + CAST(h AS INTEGER) AS DATE) AS date, CAST(h AS INTEGE
        a + b * CAST((last + CAST(h AS INTEGER)) - first AS DOUBLE) AS value
 FROM fit, generate_series(1, 30) g(h) WHERE n >= 2"""
 
+INDICATOR_BACKTEST_SQL = f"""
+WITH {CURRENT_SQL}, {_PAIRS}, {_DAILY_RATIO},
+k AS (SELECT region, date, ratio AS value FROM ratio WHERE ratio IS NOT NULL AND NOT isnan(ratio)),
+t AS (SELECT *, CAST(date - min(date) OVER (PARTITION BY region) AS DOUBLE) AS t FROM k),
+s AS (SELECT *, row_number() OVER w0 AS i,
+        CAST(count(*) OVER w AS DOUBLE) AS n, sum(t) OVER w AS st, sum(value) OVER w AS sy,
+        sum(t * t) OVER w AS stt, sum(t * value) OVER w AS sty
+      FROM t WINDOW w0 AS (PARTITION BY region ORDER BY date),
+                    w AS (PARTITION BY region ORDER BY date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+f AS (SELECT *, (n * sty - st * sy) / (n * stt - st * st) AS b FROM s WHERE i > 10),
+e AS (SELECT region, (sy - b * st) / n + b * t - value AS err, value FROM f)
+SELECT region, count(*) AS n, avg(abs(err)) AS mae, avg(abs(err) / abs(value)) AS mape
+FROM e GROUP BY 1"""
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
@@ -141,10 +156,19 @@ def yield_policy_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.yield_policy_spread(knots(history), catalog)
 
 
-def indicator_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
-    """Least-squares trend forecast of each region's daily market-to-GDP ratio."""
+def _ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily indicator as one observation series per region."""
     catalog = _catalog(spark, data_dir)
     ratio = ind.daily_ratio(knots(ind.paired_history(_history(spark, data_dir), catalog)), catalog)
-    series = ratio.where(F.col("ratio").isNotNull() & ~F.isnan("ratio")).select(
+    return ratio.where(F.col("ratio").isNotNull() & ~F.isnan("ratio")).select(
         F.col("region").alias("series_id"), "date", F.col("ratio").alias("value"))
-    return fc.forecast_trend(series, horizon).withColumnRenamed("series_id", "region")
+
+
+def indicator_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Least-squares trend forecast of each region's daily market-to-GDP ratio."""
+    return fc.forecast_trend(_ratio_series(spark, data_dir), horizon).withColumnRenamed("series_id", "region")
+
+
+def indicator_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-origin errors of the indicator's trend forecast per region."""
+    return fc.backtest_trend(_ratio_series(spark, data_dir)).withColumnRenamed("series_id", "region")
