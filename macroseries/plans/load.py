@@ -199,24 +199,51 @@ def replay_changes(raw: DataFrame, fetch_log: DataFrame, history: DataFrame,
         "series_id", "date", "value", "vintage_date", "fetch_id")
 
 
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType()), T.StructField("fetch_id", T.LongType()),
+    T.StructField("run_stamp", T.TimestampNTZType()), T.StructField("n_changes", T.LongType()),
+])
+
+
+def applied_files(spark: SparkSession, history: str, ledger: str) -> DataFrame:
+    """(series_id, fetch_id) of files whose replay run completed.
+
+    A run writes its ledger rows first (with its stamp and the number of
+    rows it will append) and then its history rows (stamped the same).  A
+    run counts as complete when history holds that many rows with its stamp,
+    so files of a run that died before its history append are replayed.
+    """
+    entries = spark.table(ledger)
+    runs = entries.select("run_stamp", "n_changes").distinct()
+    landed = (spark.table(history).join(runs.select(F.col("run_stamp").alias("loaded_at")), "loaded_at",
+                                        "left_semi")
+              .groupBy("loaded_at").agg(F.count(F.lit(1)).alias("_landed")))
+    done = (runs.join(landed, F.col("run_stamp") == F.col("loaded_at"), "left")
+            .where((F.col("n_changes") == 0) | (F.coalesce(F.col("_landed"), F.lit(0)) == F.col("n_changes")))
+            .select("run_stamp"))
+    return entries.join(done, "run_stamp", "left_semi").select("series_id", "fetch_id").distinct()
+
+
 def vintage_replay_run(spark: SparkSession, raw: DataFrame, fetch_log: DataFrame, history: str,
                        ledger: str, location: str) -> DataFrame:
     """Replay landed files into history with vintages; returns this run's appends.
 
-    Applied files are recorded in the ``ledger`` table so the next run
-    skips them.  The changes are checkpointed before the append because
-    they are computed from the history being appended to.
+    Files of completed runs (see ``applied_files``) are skipped, so a replay
+    appends nothing.  The changes are checkpointed before anything is
+    written because they are computed from the history being appended to;
+    the ledger rows go first, then the history rows, so a run that dies in
+    between is redone rather than doubled.
     """
     create_table(spark, history, SCHEMAS["observations"], f"{location}/history")
-    create_table(spark, ledger, T.StructType([T.StructField("series_id", T.StringType()),
-                                              T.StructField("fetch_id", T.LongType())]),
-                 f"{location}/ledger")
-    changes = replay_changes(raw, fetch_log, spark.table(history), spark.table(ledger)).checkpoint()
-    loaded_at = _dt.datetime.now()
-    table_append(_stamp(changes, loaded_at, vintage="vintage_date"), history)
-    new_files = raw.select("series_id", "fetch_id").distinct().join(
-        spark.table(ledger), ["series_id", "fetch_id"], "left_anti").checkpoint()
-    table_append(new_files, ledger)
+    create_table(spark, ledger, LEDGER_SCHEMA, f"{location}/ledger")
+    applied = applied_files(spark, history, ledger).checkpoint()
+    changes = replay_changes(raw, fetch_log, spark.table(history), applied).checkpoint()
+    n_changes = changes.count()
+    run_stamp = _dt.datetime.now()
+    new_files = raw.select("series_id", "fetch_id").distinct().join(applied, ["series_id", "fetch_id"], "left_anti")
+    table_append(new_files.select("series_id", "fetch_id", F.lit(run_stamp).cast("timestamp_ntz"),
+                                  F.lit(n_changes).cast("bigint")), ledger)
+    table_append(_stamp(changes, run_stamp, vintage="vintage_date"), history)
     return changes
 
 

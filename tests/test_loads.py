@@ -125,6 +125,25 @@ def test_vintage_replay_keeps_reversals_and_skips_applied_files(spark):
     assert again.count() == 0
 
 
+def test_vintage_replay_redoes_a_run_that_died_before_its_history_append(spark):
+    folder, history, _ = _tables(spark)
+    ledger = history.replace("h_", "l_")
+    create_table(spark, history, SCHEMAS["observations"], f"{folder}/history")
+    create_table(spark, ledger, load.LEDGER_SCHEMA, f"{folder}/ledger")
+    raw = _raw(spark, [(1, "S", 1, "2021-03-01", "1.0"), (2, "S", 1, "2021-03-01", "2.0")])
+    fetch_log = spark.createDataFrame([(1, dt.date(2021, 3, 1)), (2, dt.date(2021, 3, 2))],
+                                      "fetch_id bigint, run_date date")
+    # A run that recorded both files and two changes, then died before
+    # appending to history.
+    spark.createDataFrame([("S", 1, dt.datetime(2021, 3, 3), 2), ("S", 2, dt.datetime(2021, 3, 3), 2)],
+                          load.LEDGER_SCHEMA).write.insertInto(ledger)
+    got = load.vintage_replay_run(spark, raw, fetch_log, history, ledger, folder)
+    assert sorted((r.fetch_id, r.value) for r in got.collect()) == [(1, 1.0), (2, 2.0)]
+    spark.catalog.refreshTable(history)
+    assert spark.table(history).count() == 2
+    assert load.vintage_replay_run(spark, raw, fetch_log, history, ledger, folder).count() == 0
+
+
 def test_upsert_replay_changes_nothing(spark):
     location = os.path.join(run_folder(spark, "test_upsert"), "current")
     updates = spark.createDataFrame(
