@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.operators import fx
 from macroseries.plans.tables import write_parquet
-from macroseries.session import run_folder
+from macroseries.session import run_folder, shared_dir
 from macroseries.sources.tables import read_table
 
 # Listed pairs and each provider's latest non-NULL rate per pair and day.
@@ -67,6 +67,16 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.latest_rates(_rates(spark, data_dir), _pairs(spark, data_dir))
 
 
+def _latest_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-rate table, materialized once for jobs that join it with itself.
+
+    One row per provider, pair and day; checkpointing it spares each join
+    side from recomputing the de-duplication of the raw records.
+    """
+    shared_dir(spark)
+    return _latest(spark, data_dir).checkpoint()
+
+
 def fx_pair_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed currency pair."""
     return fx.pair_list(_pairs(spark, data_dir))
@@ -92,12 +102,12 @@ def fx_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_inverse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of each rate with its inverse, per provider and day."""
-    return fx.inverse_check(_latest(spark, data_dir))
+    return fx.inverse_check(_latest_once(spark, data_dir))
 
 
 def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct rates against rates implied through third currencies."""
-    return fx.cross_rates(_latest(spark, data_dir))
+    return fx.cross_rates(_latest_once(spark, data_dir))
 
 
 def fx_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
