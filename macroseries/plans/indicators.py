@@ -10,7 +10,7 @@ from macroseries.operators import indicators as ind
 from macroseries.operators.current import knots
 from macroseries.plans.history import CURRENT_SQL
 from macroseries.plans.tables import write_parquet
-from macroseries.session import run_folder
+from macroseries.session import run_folder, shared_dir
 from macroseries.sources.tables import read_table
 
 _PAIRS = """
@@ -102,6 +102,20 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_catalog")
 
 
+def _paired_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(catalog, paired history, paired knots), each materialized once.
+
+    Every indicator reads the catalog pairs and the market and GDP knots in
+    several branches; the catalog has one row per series and the paired
+    inputs hold only two series per region, so checkpointing them keeps the
+    branches from re-reading and re-aggregating all of history.
+    """
+    shared_dir(spark)
+    catalog = _catalog(spark, data_dir).checkpoint()
+    history = ind.paired_history(_history(spark, data_dir), catalog).checkpoint()
+    return catalog, history, knots(history).checkpoint()
+
+
 def indicator_table(history: DataFrame, catalog: DataFrame, location: str,
                     method: str = "linear") -> DataFrame:
     """Write the daily market-to-GDP indicator, partitioned by region."""
@@ -113,29 +127,26 @@ def indicator_table(history: DataFrame, catalog: DataFrame, location: str,
 
 def market_to_gdp_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily market index over linearly interpolated GDP per region, written as a table."""
-    return indicator_table(_history(spark, data_dir), _catalog(spark, data_dir),
-                           run_folder(spark, "market_to_gdp"))
+    catalog, history, _ = _paired_inputs(spark, data_dir)
+    return indicator_table(history, catalog, run_folder(spark, "market_to_gdp"))
 
 
 def market_to_gdp_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily market index over spline-interpolated GDP per region."""
-    catalog = _catalog(spark, data_dir)
-    history = ind.paired_history(_history(spark, data_dir), catalog)
-    return ind.daily_ratio(knots(history), catalog, "spline")
+    catalog, _, paired_knots = _paired_inputs(spark, data_dir)
+    return ind.daily_ratio(paired_knots, catalog, "spline")
 
 
 def market_to_gdp_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-average market index over each quarter's GDP per region."""
-    catalog = _catalog(spark, data_dir)
-    history = ind.paired_history(_history(spark, data_dir), catalog)
-    return ind.quarterly_ratio(knots(history), catalog)
+    catalog, _, paired_knots = _paired_inputs(spark, data_dir)
+    return ind.quarterly_ratio(paired_knots, catalog)
 
 
 def market_to_gdp_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market index over the GDP figure published by each day, per region."""
-    catalog = _catalog(spark, data_dir)
-    history = ind.paired_history(_history(spark, data_dir), catalog)
-    return ind.point_in_time_ratio(knots(history), history, catalog)
+    catalog, history, paired_knots = _paired_inputs(spark, data_dir)
+    return ind.point_in_time_ratio(paired_knots, history, catalog)
 
 
 def _kinds_history(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
@@ -158,8 +169,8 @@ def yield_policy_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily indicator as one observation series per region."""
-    catalog = _catalog(spark, data_dir)
-    ratio = ind.daily_ratio(knots(ind.paired_history(_history(spark, data_dir), catalog)), catalog)
+    catalog, _, paired_knots = _paired_inputs(spark, data_dir)
+    ratio = ind.daily_ratio(paired_knots, catalog)
     return ratio.where(F.col("ratio").isNotNull() & ~F.isnan("ratio")).select(
         F.col("region").alias("series_id"), "date", F.col("ratio").alias("value"))
 
