@@ -15,22 +15,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS_PER_PARTITION = 8
 
 
-def pack(values: np.ndarray) -> bytes:
-    """64-bit values as byte planes of their differences, which compress well when sorted."""
-    steps = np.diff(values.view(np.int64), prepend=np.int64(0)).astype("<i8")
-    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+def pack(values: np.ndarray, ascending: bool = True) -> bytes:
+    """64-bit values as compressed byte planes, of their differences if they ascend."""
+    values = values.view(np.int64)
+    steps = np.diff(values, prepend=np.int64(0)) if ascending else values
+    return zstandard.compress(np.ascontiguousarray(steps.astype("<i8").view(np.uint8).reshape(-1, 8).T), 1)
 
 
-def unpack(packed: bytes, dtype=np.uint64) -> np.ndarray:
+def unpack(packed: bytes, dtype=np.uint64, ascending: bool = True) -> np.ndarray:
     """The values that ``pack`` took."""
-    planes = np.frombuffer(packed, dtype=np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel(), dtype=np.int64).view(dtype)
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    steps = np.ascontiguousarray(planes.T).view("<i8").ravel()
+    return (np.cumsum(steps, dtype=np.int64) if ascending else steps).view(dtype)
 
 
 def _split(part: np.ndarray, n: int) -> Iterator[tuple[int, slice]]:
@@ -63,13 +66,13 @@ def shared_hashes(
                 order = np.argsort(values)
                 values, owner = values[order], owner[order]
                 bucket = ((values >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-                rows = [(k, pack(values[s]), pack(owner[s])) for k, s in _split(bucket.astype(np.int64), n)]
+                rows = [(k, pack(values[s]), pack(owner[s], False)) for k, s in _split(bucket.astype(np.int64), n)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "hashes", "owners"])
 
     def report(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.concatenate([unpack(x) for x in rows["hashes"]])
-        owner = np.concatenate([unpack(x, np.int64) for x in rows["owners"]])
+        owner = np.concatenate([unpack(x, np.int64, False) for x in rows["owners"]])
         order = np.argsort(values)
         values, owner = values[order], owner[order]
         told = judge(values, owner)
@@ -77,11 +80,11 @@ def shared_hashes(
         group = owner % n
         order = np.lexsort((values, owner, group))
         values, owner, group = values[order], owner[order], group[order]
-        return pd.DataFrame([(k, pack(values[s]), pack(owner[s])) for k, s in _split(group, n)], columns=["part", "hashes", "owners"])
+        return pd.DataFrame([(k, pack(values[s]), pack(owner[s], False)) for k, s in _split(group, n)], columns=["part", "hashes", "owners"])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.concatenate([unpack(x) for x in rows["hashes"]])
-        owner = np.concatenate([unpack(x, np.int64) for x in rows["owners"]])
+        owner = np.concatenate([unpack(x, np.int64, False) for x in rows["owners"]])
         order = np.lexsort((values, owner))
         values, owner = values[order], owner[order]
         new = np.ones(len(values), dtype=bool)
