@@ -48,7 +48,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
@@ -125,7 +125,7 @@ def _hashed(data: np.ndarray, begins: np.ndarray, table: np.ndarray) -> tuple[np
     last[begins - 1] = inside[begins - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[folded] * powers(len(data)), out=sums[1:])
+    np.cumsum(BYTE_CODES[folded] * powers(len(data)), out=sums[1:])
     return mix((sums[end] - sums[start]) * powers(len(data), inverse=True)[start]), start, end
 
 
