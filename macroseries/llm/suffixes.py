@@ -3,7 +3,8 @@
 1. Each window of 200 bytes is filed under its anchor, the 32-byte string in
    it with the smallest hash.  Equal windows have equal anchors at the same
    place, so an anchor that occurs once in the corpus rules out its windows.
-2. The text around the other anchors goes to the task of its anchor.  There
+2. The text around the other anchors goes to the task of its anchor, equal
+   pieces at most twice from each task, however often they occur.  There
    the collection is sorted column by column, from the right: every round
    inserts one symbol in front of each text, which turns the order of the
    previous round (the collection's Burrows-Wheeler order) and its common
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from macroseries.llm.words import SLICE_BYTES, BYTE_CODES, rolling, slices, text
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
+#: Pieces that a task remembers to send equal ones only twice.
+PIECES_REMEMBERED = 1_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -63,6 +67,11 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
+def piece_codes(pieces: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each piece of text."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), dtype=np.uint64, count=len(pieces)).view(np.int64)
+
+
 class Columns:
     """Texts lined up at their anchors, kept column by column in a temporary file."""
 
@@ -148,42 +157,58 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
 
     spread = length - ANCHOR_BYTES
 
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            rows, told = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2)
+            data, offsets = text_bytes(batch.column(1))
+            rows, told = batch.column(2).to_pylist(), batch.column(3)
             for k in range(len(offsets) - 1):
                 own = data[offsets[k] : offsets[k + 1]]
                 key, place, first, last, _ = anchored_runs(own, np.array([0, len(own)]), length)
-                wanted = np.isin(key, unpack(told[k].as_py()))
-                key, place, first, last = key[wanted], place[wanted], first[wanted], last[wanted]
+                wanted = np.flatnonzero(np.isin(key, unpack(told[k].as_py())))
                 bytes_ = own.tobytes()
-                for at in range(0, len(key), 4096):
-                    s = slice(at, at + 4096)
-                    cut = [bytes_[a : b + length] for a, b in zip(first[s].tolist(), last[s].tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key[s].view(np.int64)), pa.array(np.full(len(cut), rows[k])), pa.array(first[s]), pa.array((spread + first[s] - place[s]).astype(np.int32)), pa.array(cut, pa.binary())],
-                        ["anchor", "row", "start", "shift", "bytes"])
+                for at in range(0, len(wanted), 4096):
+                    w = wanted[at : at + 4096]
+                    yield rows[k], key[w].view(np.int64), first[w], spread + first[w] - place[w], [bytes_[a : b + length] for a, b in zip(first[w].tolist(), last[w].tolist())]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, first, _, cut in found_pieces(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(piece_codes(cut)), pa.array(np.full(len(cut), row)), pa.array(first)], ["piece", "row", "start"])
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, int] = {}
+        for _, key, _, shift, cut in found_pieces(batches):
+            code = piece_codes(cut)
+            fresh = []
+            for i, c in enumerate(code.tolist()):
+                times = seen[c] = seen.get(c, 0) + 1
+                if times <= 2:  # two show that it repeats
+                    fresh.append(i)
+            if len(seen) > PIECES_REMEMBERED:
+                seen = {}
+            yield pa.RecordBatch.from_arrays([pa.array(key[fresh]), pa.array(code[fresh]), pa.array(shift[fresh].astype(np.int32)), pa.array([cut[i] for i in fresh], pa.binary())], ["anchor", "piece", "shift", "bytes"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, kept = Columns(spread + length), []
         for batch in batches:
             if batch.num_rows:
-                texts, shift = batch.column(4).to_pylist(), batch.column(3).to_numpy().astype(np.int64)
+                texts, shift = batch.column(3).to_pylist(), batch.column(2).to_numpy().astype(np.int64)
                 columns.add(texts, shift)
-                kept.append((*(batch.column(i).to_numpy() for i in range(3)), shift, np.array([len(x) for x in texts])))
+                kept.append((batch.column(0).to_numpy(), batch.column(1).to_numpy(), shift, np.array([len(x) for x in texts])))
         if kept:
-            key, row, start, shift, size = (np.concatenate(x) for x in zip(*kept))
+            key, code, shift, size = (np.concatenate(x) for x in zip(*kept))
+            told = np.zeros(len(code), dtype=bool)  # equal pieces have equal repeats
+            told[np.unique(code, return_index=True)[1]] = True
             for at, first, after in repeated_starts(columns, key, shift, shift + size, length):
-                begin = start[at] - shift[at]
-                yield pa.RecordBatch.from_arrays([pa.array(row[at]), pa.array(begin + first), pa.array(begin + after - 1 + length)], ["row", "start", "stop"])
+                one = told[at]
+                at, first, after = at[one], first[one], after[one]
+                yield pa.RecordBatch.from_arrays([pa.array(code[at]), pa.array(first - shift[at]), pa.array(after - 1 + length - shift[at])], ["of", "first", "after"])
         columns.file.close()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             out = []
-            for k, spans in enumerate(batch.column(2).to_pylist()):
+            for k, spans in enumerate(batch.column(3).to_pylist()):
                 own, left, at, removed, runs = data[offsets[k] : offsets[k + 1]].tobytes(), [], 0, 0, 0
                 stop = -1
                 for span in sorted((x["start"], x["stop"]) for x in spans or ()):
@@ -201,10 +226,12 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
                 yield pa.RecordBatch.from_arrays([batch.column(0), *cols], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     repeated = shared_hashes(documents.select(F.col("row").alias("doc_id"), "text"), anchors, occurs_again)
-    pieces = documents.join(repeated, F.col("row") == F.col("owner")).select("text", "row", "hashes").mapInArrow(around, "anchor long, row long, start long, shift int, bytes binary")
-    spans = pieces.repartition("anchor").mapInArrow(sort, "row long, start long, stop long")
+    candidates = documents.join(repeated, F.col("row") == F.col("owner")).select("doc_id", "text", "row", "hashes")
+    runs = candidates.mapInArrow(texts, "anchor long, piece long, shift int, bytes binary").repartition("anchor").mapInArrow(sort, "of long, first long, after long")
+    found = candidates.mapInArrow(places, "piece long, row long, start long").join(runs, F.col("piece") == F.col("of"))
+    spans = found.select("row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("after")).alias("stop"))
     of_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).withColumnRenamed("row", "of")
-    joined = documents.join(of_row, F.col("row") == F.col("of"), "left").select("doc_id", "text", "spans")
+    joined = documents.join(of_row, F.col("row") == F.col("of"), "left").select("doc_id", "text", "row", "spans")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
