@@ -50,42 +50,28 @@ def encode(encoding, text: str | None) -> list[int]:
     return [i for part in parts(text) for i in encoding.encode_ordinary(part)]
 
 
-def encode_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
-    """``doc_id`` and token ids (``ids``) of every row; a null text has none."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                ids = pa.array([encode(encoding, t) for t in some.column(1).to_pylist()], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([some.column(0), ids], ["doc_id", "ids"])
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
-
-
 def encode_and_decode(documents: DataFrame, ranks_file: str) -> DataFrame:
-    """Encode every text and decode its ids again, with digests of both.
+    """Encode every text and decode its ids again.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_tokens``,
-    ``ids_sha256`` (of the decimal ids joined by commas) and
-    ``decoded_sha256`` (of the decoded bytes) for every row.
+    Takes ``doc_id`` and ``text``; returns for every row ``doc_id``, ``ids``,
+    ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
+    ``decoded_sha256`` (of the decoded bytes).  A null text is empty.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_file)
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                ids = encode(encoding, text.as_py())
-                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(encoding.decode_bytes(ids)).hexdigest()))
-            if rows:
-                n, of_ids, decoded = zip(*rows)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(of_ids), pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            for at in range(0, batch.num_rows, 500):
+                some, rows = batch.slice(at, 500), []
+                for text in some.column(1):
+                    ids = encode(encoding, text.as_py())
+                    rows.append((ids, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(encoding.decode_bytes(ids)).hexdigest()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.list_(pa.int32()), pa.int64(), pa.string(), pa.string()))]
+                yield pa.RecordBatch.from_arrays([some.column(0), *columns], ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded with the multilingual ranks."""
-    return encode_and_decode(spark.read.parquet(f"{sf_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return encode_and_decode(spark.read.parquet(f"{sf_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)).drop("ids")

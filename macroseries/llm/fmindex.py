@@ -11,8 +11,6 @@ suffix positions; overlapping matches merge into spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -131,11 +129,15 @@ class Phrases:
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         """Vocabulary numbers of words, 0 for words that no phrase has."""
+        if not len(self.vocabulary):
+            return np.zeros(len(hashes), dtype=np.int32)
         k = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[k] == hashes, k + 1, 0).astype(np.int32)
 
     def matches(self, symbols: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word and phrase of every occurrence in a shard."""
+        if not symbols.any():
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         edge = np.append(True, (text[1:] != text[:-1]) | (symbols[1:] == 0) | (symbols[:-1] == 0))
         begin = np.flatnonzero(edge)
         size = np.diff(np.append(begin, len(symbols)))
@@ -155,17 +157,16 @@ class Phrases:
         return source[index.locate(rows)], phrase
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int = PHRASE_WORDS) -> DataFrame:
+def with_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int = PHRASE_WORDS) -> DataFrame:
     """Mark and remove the words of documents that repeat a benchmark phrase.
 
-    ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
-    ``text``.  Words are runs of letters, digits and non-ASCII characters,
-    A-Z in lower case.  Returns for every row ``doc_id``, ``n_words``,
-    ``n_hit`` (words inside a phrase), ``items`` (sorted ids of the items whose
-    phrases occur) and ``clean`` (the text without the hit words and what lies
-    between them; null stays null).  Texts without words, in either table,
-    match nothing.  A benchmark of more than 64 MB of text is refused; pass it
-    in parts.
+    ``documents`` has ``text``, ``benchmark`` ``item_id`` and ``text``.  Words
+    are runs of letters, digits and non-ASCII characters, A-Z in lower case.
+    Adds to every row ``found``, a struct of ``n_words``, ``n_hit`` (words
+    inside a phrase), ``items`` (sorted ids of the items whose phrases occur)
+    and ``clean`` (the text without the hit words and what lies between them;
+    null stays null).  Texts without words, in either table, match nothing.  A
+    benchmark of more than 64 MB of text is refused; pass it in parts.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -174,38 +175,38 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: i
     table = items.toArrow()
     phrases = documents.sparkSession.sparkContext.broadcast(Phrases(table.column(0).to_pylist(), table.column(1), width))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = phrases.value
-        for batch in batches:
-            symbols, text = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-            if len(known.table):
-                for found in words(batch.column(1), ALNUM_LOWER):
-                    symbols.append(known.symbols(found.hashes))
-                    text.append(found.text.astype(np.int32))
-            else:
-                text += [found.text.astype(np.int32) for found in words(batch.column(1), ALNUM_LOWER)]
-            symbols, text = np.concatenate(symbols), np.concatenate(text)
-            bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            start, phrase = known.matches(symbols, text) if len(symbols) else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-            steps = np.zeros(len(text) + 1, dtype=np.int64)
-            np.add.at(steps, start, 1)
-            np.add.at(steps, start + known.sizes[phrase], -1)
-            hit = np.append(0, np.cumsum(np.cumsum(steps[:-1]) > 0))
-            n_hit = hit[bounds[1:]] - hit[bounds[:-1]]
-            items = [[]] * batch.num_rows
-            clean = batch.column(1).cast(pa.string()).to_pylist() if n_hit.any() else None
-            if clean:
-                seen = np.unique(np.stack([text[start], phrase]), axis=1)
-                edges = np.searchsorted(seen[0], np.arange(batch.num_rows + 1))
-                for k in np.flatnonzero(n_hit):
-                    own = {i for p in seen[1][edges[k] : edges[k + 1]] for i in known.item[known.of_phrase[p] : known.of_phrase[p + 1]].tolist()}
-                    items[k] = sorted({known.item_ids[i] for i in own if known.item_ids[i] is not None})
-                    clean[k] = _without(batch.column(1).slice(k, 1), np.diff(hit[bounds[k] : bounds[k + 1] + 1]).astype(bool))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(bounds)), pa.array(n_hit), pa.array(items, pa.list_(pa.string())), pa.array(clean, pa.string()) if clean else batch.column(1).cast(pa.string())],
-                ["doc_id", "n_words", "n_hit", "items", "clean"])
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, "doc_id long, n_words long, n_hit long, items array<string>, clean string")
+    @F.arrow_udf("n_words long, n_hit long, items array<string>, clean string")
+    def passages(texts: pa.Array) -> pa.Array:
+        return search_shard(phrases.value, texts)
+
+    return documents.withColumn("found", passages(F.col("text").cast("string")))
+
+
+def search_shard(known: Phrases, texts: pa.Array) -> pa.StructArray:
+    """Index one shard of texts and look up all phrases in it."""
+    symbols, text = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for found in words(texts, ALNUM_LOWER):
+        symbols.append(known.symbols(found.hashes))
+        text.append(found.text.astype(np.int32))
+    symbols, text = np.concatenate(symbols), np.concatenate(text)
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    start, phrase = known.matches(symbols, text)
+    steps = np.zeros(len(text) + 1, dtype=np.int64)
+    np.add.at(steps, start, 1)
+    np.add.at(steps, start + known.sizes[phrase], -1)
+    hit = np.append(0, np.cumsum(np.cumsum(steps[:-1]) > 0))
+    n_hit = hit[bounds[1:]] - hit[bounds[:-1]]
+    items, clean = [[]] * len(texts), texts
+    if n_hit.any():
+        clean = texts.to_pylist()
+        seen = np.unique(np.stack([text[start], phrase]), axis=1)
+        edges = np.searchsorted(seen[0], np.arange(len(texts) + 1))
+        for k in np.flatnonzero(n_hit):
+            own = {i for p in seen[1][edges[k] : edges[k + 1]] for i in known.item[known.of_phrase[p] : known.of_phrase[p + 1]].tolist()}
+            items[k] = sorted({known.item_ids[i] for i in own if known.item_ids[i] is not None})
+            clean[k] = _without(texts.slice(k, 1), np.diff(hit[bounds[k] : bounds[k + 1] + 1]).astype(bool))
+        clean = pa.array(clean, pa.string())
+    return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(n_hit), pa.array(items, pa.list_(pa.string())), clean], ["n_words", "n_hit", "items", "clean"])
 
 
 def _without(text: pa.Array, hit: np.ndarray) -> str:
@@ -221,5 +222,6 @@ def _without(text: pa.Array, hit: np.ndarray) -> str:
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many words repeat benchmark phrases and a digest of the items they are from."""
-    found = find_benchmark_passages(*(spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark")))
+    documents, benchmark = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    found = with_benchmark_passages(documents.select("doc_id", "text"), benchmark).select("doc_id", "found.*")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

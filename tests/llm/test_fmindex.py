@@ -8,7 +8,7 @@ import re
 import numpy as np
 from oracles import SCHEMA, lower_ascii, made_up_documents, sha
 
-from macroseries.llm.fmindex import FMIndex, benchmark_passages, find_benchmark_passages
+from macroseries.llm.fmindex import FMIndex, benchmark_passages, with_benchmark_passages
 
 
 def split(text):
@@ -50,10 +50,10 @@ def test_equals_direct_comparison(spark, tmp_path):
 def test_clean_text_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "Keep this: one TWO, three! And é this."), (None, None), (2, "")], "doc_id long, text string")
     items = spark.createDataFrame([("a", "one two three"), (None, "and É")], "item_id string, text string")
-    got = [tuple(r) for r in find_benchmark_passages(docs, items).orderBy("doc_id").collect()]
-    assert got == [(None, 0, 0, [], None), (1, 8, 3, ["a"], "Keep this: ! And é this."), (2, 0, 0, [], "")]
-    assert [r.n_hit for r in find_benchmark_passages(docs, items.limit(0)).collect()] == [0, 0, 0]
-    assert find_benchmark_passages(docs.limit(0), items).collect() == []
+    found = lambda d, i: [tuple(r.found) for r in with_benchmark_passages(d, i).orderBy("doc_id").collect()]
+    assert found(docs, items) == [(0, 0, [], None), (8, 3, ["a"], "Keep this: ! And é this."), (0, 0, [], "")]
+    assert [r[1] for r in found(docs, items.limit(0))] == [0, 0, 0]
+    assert found(docs.limit(0), items) == []
 
 
 def test_index_finds_every_place():
