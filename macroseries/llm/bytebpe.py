@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import os
 import re
@@ -21,6 +22,7 @@ PART_CHARACTERS = 100_000
 _SAFE = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \n])")
 
 
+@functools.lru_cache(maxsize=2)
 def load_encoding(ranks_file: str):
     """The tiktoken encoding of a local rank file, without special tokens."""
     import tiktoken

@@ -22,6 +22,7 @@ is before it.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -41,7 +42,7 @@ BLOCK = 256
 FITTING = 0.9
 SEGMENT_TOKENS = 1 << 20
 SEGMENTS_PER_FILE = 16
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 _MISSING = np.iinfo(np.int64).min
 
 
@@ -158,6 +159,12 @@ class WordTokens:
         return self.ids[np.arange(total[-1] if len(total) else 0) + np.repeat(self.start[number] - total + size, size)], size
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The tokenizer of this process, so that later tasks profit from the words of earlier ones."""
+    return WordTokens(vocabulary)
+
+
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end: int = END_OF_DOCUMENT) -> None:
     """Encode whole texts and write them as token files in ascending order of ``doc_id``.
 
@@ -166,7 +173,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end: i
     by their text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, held, size = WordTokens(vocabulary), [], 0
+        tokens, held, size = word_tokens(vocabulary), [], 0
 
         def full() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([segment(*(np.concatenate(x) for x in zip(*held)))], pa.binary())], ["segment"])
@@ -184,7 +191,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end: i
         if held:
             yield full()
 
-    ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).orderBy("doc_id", "text")
+    ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     packed = ordered.mapInArrow(encode, "segment binary").select(F.col("segment").cast("string"))
     packed.write.option("lineSep", "\n").option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(folder)
 
