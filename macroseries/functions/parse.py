@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar date printed as four, two and two digits: 2024-01-02.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal with optional minus and optional fraction, outer white
 # space allowed: "-12", " 10.50 ".  Thousands commas, exponents, NaN and
 # missing-value tokens do not match.

@@ -1,11 +1,10 @@
 """Set operations on observation rows.
 
 ``except_distinct`` is the heart of an incremental load: the distinct rows
-of a snapshot that history does not already hold.  Spark plans
-``subtract`` as a null-safe left anti join after a distinct aggregate,
-which shuffles both sides on the full row; adaptive execution turns it
-into a broadcast join when history turns out to be small and splits
-skewed partitions otherwise.
+of a snapshot that history does not already hold.  It is one aggregate over
+both sides: rows are grouped by their values, and a group without a row of
+history is new.  Repeated rows collapse before the only shuffle, and a series
+that holds a large share of the rows spreads over its dates and values.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def except_distinct(left: DataFrame, right: DataFrame,
@@ -21,7 +21,8 @@ def except_distinct(left: DataFrame, right: DataFrame,
 
     Deleted rows (in ``right`` only) are not reported.  NaN equals NaN.
     """
-    return left.select(*cols).subtract(right.select(*cols))
+    both = left.select(*cols, F.lit(False).alias("_held")).unionAll(right.select(*cols, F.lit(True).alias("_held")))
+    return both.groupBy(*cols).agg(F.max("_held").alias("_held")).where(~F.col("_held")).drop("_held")
 
 
 def union_all(first: DataFrame, second: DataFrame,

@@ -244,7 +244,7 @@ def write_forecasts(forecasts: DataFrame, location: str) -> DataFrame:
     """Write forecasts partitioned by series, replacing only the series forecast now."""
     (forecasts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("series_id").parquet(location))
-    return forecasts.sparkSession.read.parquet(location).select("series_id", "date", "horizon", "value")
+    return forecasts.sparkSession.read.schema(forecasts.schema).parquet(location).select("series_id", "date", "horizon", "value")
 
 
 def series_forecast_job(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:

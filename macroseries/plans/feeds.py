@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators import feeds as fd
-from macroseries.operators.clean import cast_lenient, clean_rows, dedupe, provider_rename, split_quarantine
+from macroseries.operators.clean import cast_lenient, dedupe, provider_rename, split_quarantine
 from macroseries.operators.current import knots
+from macroseries.plans.load import load_cycle
 from macroseries.plans.tables import write_parquet
 from macroseries.session import run_folder
 from macroseries.sources import feeds as src
@@ -211,19 +212,21 @@ def frequency_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.nonconforming_dates(_raw(spark, data_dir), _catalog(spark, data_dir))
 
 
-def quarantine_and_load(raw: DataFrame, catalog: DataFrame, location: str) -> DataFrame:
-    """Write bad raw rows to ``location``/quarantine and clean rows to
-    ``location``/clean; return the quarantine table."""
+def quarantine_and_load(raw: DataFrame, catalog: DataFrame, history: str, staging: str, location: str) -> DataFrame:
+    """Write bad raw rows to ``location``/quarantine and load the others into
+    the history table; return the quarantine table."""
     bad, good = split_quarantine(raw, catalog)
     write_parquet(bad, f"{location}/quarantine")
-    write_parquet(clean_rows(good, fill=0.0), f"{location}/clean")
-    return raw.sparkSession.read.parquet(f"{location}/quarantine")
+    load_cycle(raw.sparkSession, good, history, staging, location)
+    return raw.sparkSession.read.schema(bad.schema).parquet(f"{location}/quarantine")
 
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that cannot be loaded, with the reason."""
+    folder = run_folder(spark, "quarantine")
+    tag = folder.rsplit("-", 1)[-1]
     return quarantine_and_load(_raw(spark, data_dir), _catalog(spark, data_dir),
-                               run_folder(spark, "quarantine"))
+                               f"quarantine_history_{tag}", f"quarantine_staging_{tag}", folder)
 
 
 def land_snapshots(raw: DataFrame, location: str) -> DataFrame:
@@ -236,7 +239,7 @@ def land_snapshots(raw: DataFrame, location: str) -> DataFrame:
     spark = raw.sparkSession
     latest = fd.latest_files(raw)
     try:
-        landed = (spark.read.parquet(location)
+        landed = (spark.read.schema(raw.schema).parquet(location)
                   .groupBy("series_id").agg(F.max(F.struct("arrived_at", "fetch_id")).alias("_old")))
         newer = latest.join(landed, "series_id", "left").where(
             F.col("_old").isNull() | (F.struct("arrived_at", "fetch_id") > F.col("_old")))
@@ -248,7 +251,7 @@ def land_snapshots(raw: DataFrame, location: str) -> DataFrame:
     (rows.select("fetch_id", "file_name", "line_no", "date", "value", "arrived_at", "series_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("series_id").parquet(location))
-    return spark.read.parquet(location).select(
+    return spark.read.schema(raw.schema).parquet(location).select(
         "series_id", "fetch_id", "file_name", "line_no", "date", "value")
 
 

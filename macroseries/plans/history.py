@@ -144,12 +144,18 @@ def history_dedupe_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_history(spark, name, f"{folder}/v2")
 
 
+#: Each year of compacted history is written by at most so many tasks, one file each.
+FILES_PER_YEAR = 16
+
+
 def compact_by_year(history: DataFrame, location: str) -> DataFrame:
     """Write distinct dated history partitioned by year, files sorted by series and date."""
-    write_parquet(hist.distinct_with_year(history), location,
+    rows = hist.distinct_with_year(history)
+    part = F.pmod(F.xxhash64("series_id"), F.lit(FILES_PER_YEAR))
+    write_parquet(rows.repartition("year", part), location,
                   partition_by=("year",), sort_within=("series_id", "date"))
     spark = history.sparkSession
-    return spark.read.parquet(location).select(*hist.HISTORY_COLUMNS, F.col("year").cast("int"))
+    return spark.read.schema(rows.schema).parquet(location).select(*hist.HISTORY_COLUMNS, F.col("year").cast("int"))
 
 
 def history_compact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def indicator_table(history: DataFrame, catalog: DataFrame, location: str,
     """Write the daily market-to-GDP indicator, partitioned by region."""
     ratio = ind.daily_ratio(knots(ind.paired_history(history, catalog)), catalog, method)
     write_parquet(ratio, location, partition_by=("region",), sort_within=("date",))
-    return history.sparkSession.read.parquet(location).select(
+    return history.sparkSession.read.schema(ratio.schema).parquet(location).select(
         "region", "date", "market_value", "gdp_value", "ratio")
 
 

@@ -2,7 +2,7 @@
 
 A feed file repeats the whole requested window, so most of its rows are
 already in history.  A load cleans the rows, keeps the distinct ones that
-history does not hold (a null-safe anti join) and appends only those, so
+history does not hold (one null-safe aggregate over both) and appends only those, so
 replaying the same files appends nothing.  The increment is written to the
 staging table before anything is appended, which fixes it before history
 changes; history is then appended by column position and staging emptied.
@@ -35,6 +35,7 @@ from macroseries.plans.tables import (
 from macroseries.sources.tables import HISTORY_SCHEMA, SCHEMAS
 
 OBS = ("series_id", "date", "value")
+STAGING_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("vintage_date", T.DateType())])
 
 
 def stage_increment(raw: DataFrame, history: DataFrame, fill: float | None = 0.0) -> DataFrame:
@@ -44,23 +45,21 @@ def stage_increment(raw: DataFrame, history: DataFrame, fill: float | None = 0.0
     missing value becomes ``fill`` (0.0 as history stores it; None keeps
     NULL).  A value revised since the last load is a new row; trailing
     zeros and outer spaces never make a row new.
-
-    Only history rows of series present in the snapshot can match, so
-    history is first cut to those series (a semi-join against the
-    snapshot's distinct series, broadcast when adaptive execution measures
-    it small) and the anti join shuffles only that part of history.
     """
-    return except_distinct(clean_rows(raw, fill), history_of_series(history, raw))
+    return new_observations(raw, history, fill).select(*OBS)
 
 
-def history_of_series(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """History (series_id, date, value) of the series that occur in ``rows``.
+def new_observations(raw: DataFrame, history: DataFrame, fill: float | None = 0.0) -> DataFrame:
+    """The increment with ``vintage_date``, the day its value last arrived.
 
-    A null-safe semi-join against the distinct series of ``rows``; it lets a
-    comparison with history shuffle only the series being loaded.
+    The date makes a loaded revision the current value of its date.  Rows
+    without ``arrived_at`` count as arriving today.
     """
-    present = rows.select(F.col("series_id").alias("_sid")).distinct()
-    return history.select(*OBS).join(present, F.col("series_id").eqNullSafe(F.col("_sid")), "left_semi")
+    arrived = F.to_date("arrived_at") if "arrived_at" in raw.columns else F.current_date()
+    rows = clean_rows(raw.withColumn("vintage_date", arrived), fill, ("vintage_date",)).withColumn("_held", F.lit(False))
+    held = history.select(*OBS, F.lit(None).cast("date").alias("vintage_date"), F.lit(True).alias("_held"))
+    found = rows.unionAll(held).groupBy(*OBS).agg(F.max("vintage_date").alias("vintage_date"), F.max("_held").alias("_held"))
+    return found.where(~F.col("_held")).drop("_held")
 
 
 def merge_new(staging: DataFrame, history: DataFrame) -> DataFrame:
@@ -79,13 +78,11 @@ def merge_literal(staging: DataFrame, history: DataFrame) -> DataFrame:
 def ensure_tables(spark: SparkSession, history: str, staging: str, location: str) -> None:
     """Create the history and staging tables under ``location`` if absent."""
     create_table(spark, history, SCHEMAS["observations"], f"{location}/history")
-    create_table(spark, staging, HISTORY_SCHEMA, f"{location}/staging")
+    create_table(spark, staging, STAGING_SCHEMA, f"{location}/staging")
 
 
-def _stamp(df: DataFrame, loaded_at: _dt.datetime, vintage=None) -> DataFrame:
-    vintage_col = F.lit(None).cast("date") if vintage is None else F.col(vintage)
-    return df.select(*OBS, vintage_col.alias("vintage_date"),
-                     F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
+def _stamp(df: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+    return df.select(*OBS, "vintage_date", F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
 
 
 def load_cycle(spark: SparkSession, raw: DataFrame, history: str, staging: str, location: str,
@@ -95,7 +92,7 @@ def load_cycle(spark: SparkSession, raw: DataFrame, history: str, staging: str,
     Returns the rows this run appended (series_id, date, value).
     """
     ensure_tables(spark, history, staging, location)
-    increment = stage_increment(raw, spark.table(history), fill)
+    increment = new_observations(raw, spark.table(history), fill)
     increment.write.insertInto(staging, overwrite=True)
     loaded_at = _dt.datetime.now()
     table_append(_stamp(spark.table(staging), loaded_at), history)
@@ -170,7 +167,8 @@ def replay_changes(raw: DataFrame, fetch_log: DataFrame, history: DataFrame,
     differs from the state (NULL differs from a number; no state counts as
     different).  Files listed in ``applied`` (series_id, fetch_id) are
     skipped, so a replay yields nothing.  Output: series_id, date, value,
-    vintage_date (the file's run date), fetch_id.
+    vintage_date (the file's run date), fetch_id, position (the delivery's
+    place among those of its date).
 
     The replay is a ``lag`` over each (series_id, date): its window holds
     the deliveries of one observation, never a whole series.
@@ -191,12 +189,12 @@ def replay_changes(raw: DataFrame, fetch_log: DataFrame, history: DataFrame,
         F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(0).alias("_src"))
     w = Window.partitionBy("series_id", "date").orderBy("_src", "arrived_at", "fetch_id")
     prev = F.lag(F.struct(F.col("value").alias("v"))).over(w)
-    seq = start.unionByName(rows).withColumn("_prev", prev)
+    seq = start.unionByName(rows).withColumn("_prev", prev).withColumn("position", F.row_number().over(w))
     changed = seq.where((F.col("_src") == 1) & (
         F.col("_prev").isNull() | ~F.col("value").eqNullSafe(F.col("_prev.v"))))
     run_dates = fetch_log.select("fetch_id", F.col("run_date").alias("vintage_date")).dropDuplicates(["fetch_id"])
     return changed.join(run_dates, "fetch_id", "left").select(
-        "series_id", "date", "value", "vintage_date", "fetch_id")
+        "series_id", "date", "value", "vintage_date", "fetch_id", "position")
 
 
 LEDGER_SCHEMA = T.StructType([
@@ -205,22 +203,30 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+#: In place of a number of changes, marks the ledger row that closes a run.
+RUN_CLOSED = -1
+
+
 def applied_files(spark: SparkSession, history: str, ledger: str) -> DataFrame:
     """(series_id, fetch_id) of files whose replay run completed.
 
     A run writes its ledger rows first (with its stamp and the number of
-    rows it will append) and then its history rows (stamped the same).  A
-    run counts as complete when history holds that many rows with its stamp,
-    so files of a run that died before its history append are replayed.
+    rows it will append), then its history rows (stamped within the same
+    second) and last a ledger row that closes it.  A run without that row
+    counts as complete when history holds all its rows, so files of a run
+    that died before its history append are replayed, and a history rewritten
+    later changes nothing for closed runs.
     """
     entries = spark.table(ledger)
-    runs = entries.select("run_stamp", "n_changes").distinct()
-    landed = (spark.table(history).join(runs.select(F.col("run_stamp").alias("loaded_at")), "loaded_at",
+    closed = entries.where(F.col("n_changes") == RUN_CLOSED).select("run_stamp")
+    entries = entries.where(F.col("n_changes") != RUN_CLOSED)
+    runs = entries.select("run_stamp", "n_changes").distinct().join(closed, "run_stamp", "left_anti")
+    landed = (spark.table(history).withColumn("loaded_at", F.date_trunc("second", "loaded_at").cast("timestamp_ntz")).join(runs.select(F.col("run_stamp").alias("loaded_at")), "loaded_at",
                                         "left_semi")
               .groupBy("loaded_at").agg(F.count(F.lit(1)).alias("_landed")))
     done = (runs.join(landed, F.col("run_stamp") == F.col("loaded_at"), "left")
             .where((F.col("n_changes") == 0) | (F.coalesce(F.col("_landed"), F.lit(0)) == F.col("n_changes")))
-            .select("run_stamp"))
+            .select("run_stamp").unionAll(closed))
     return entries.join(done, "run_stamp", "left_semi").select("series_id", "fetch_id").distinct()
 
 
@@ -239,12 +245,15 @@ def vintage_replay_run(spark: SparkSession, raw: DataFrame, fetch_log: DataFrame
     applied = applied_files(spark, history, ledger).checkpoint()
     changes = replay_changes(raw, fetch_log, spark.table(history), applied).checkpoint()
     n_changes = changes.count()
-    run_stamp = _dt.datetime.now()
+    run_stamp = _dt.datetime.now().replace(microsecond=0)
     new_files = raw.select("series_id", "fetch_id").distinct().join(applied, ["series_id", "fetch_id"], "left_anti")
     table_append(new_files.select("series_id", "fetch_id", F.lit(run_stamp).cast("timestamp_ntz"),
                                   F.lit(n_changes).cast("bigint")), ledger)
-    table_append(_stamp(changes, run_stamp, vintage="vintage_date"), history)
-    return changes
+    # Later deliveries of a date get a later time, so that the last one is current.
+    loaded_at = F.timestamp_add("MICROSECOND", F.col("position"), F.lit(run_stamp).cast("timestamp_ntz"))
+    table_append(changes.select(*OBS, "vintage_date", loaded_at), history)
+    table_append(spark.createDataFrame([(None, None, run_stamp, RUN_CLOSED)], LEDGER_SCHEMA), ledger)
+    return changes.drop("position")
 
 
 def current_updates(raw: DataFrame, history: DataFrame) -> DataFrame:
@@ -274,7 +283,7 @@ def upsert_by_key(updates: DataFrame, location: str, keys=("series_id", "date"))
     spark = updates.sparkSession
     updates = updates.withColumn("year", F.year("date"))
     try:
-        existing = spark.read.parquet(location)
+        existing = spark.read.schema(updates.schema).parquet(location)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -288,4 +297,4 @@ def upsert_by_key(updates: DataFrame, location: str, keys=("series_id", "date"))
         merged = updates
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(location))
-    return spark.read.parquet(location).drop("year")
+    return spark.read.schema(updates.schema).parquet(location).drop("year")

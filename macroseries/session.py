@@ -11,11 +11,13 @@ _SHARED_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "macroseries",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -23,6 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "macroseries",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

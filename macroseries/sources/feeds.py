@@ -76,10 +76,9 @@ def body_rows(fetched: DataFrame) -> DataFrame:
     """
     lines = fetched.where(F.col("body").isNotNull()).select(
         "series_id", F.posexplode(F.split(F.col("body"), r"\r?\n")).alias("line_no", "line"))
-    parts = F.split(F.col("line"), ",", 2)
+    fields = F.from_csv("line", F.lit("date string, value string"), {"mode": "PERMISSIVE"})
     return lines.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
-        "series_id", F.col("line_no").cast("int"), parts[0].alias("date"),
-        F.when(F.size(parts) > 1, parts[1]).alias("value"))
+        "series_id", F.col("line_no").cast("int"), fields["date"].alias("date"), fields["value"].alias("value"))
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.parse import decimal_value, iso_date
 from macroseries.functions.status import request_status
-from macroseries.operators.clean import clean_rows
-from macroseries.operators.setops import except_distinct
-from macroseries.plans.load import upsert_by_key
+from macroseries.plans.load import new_observations, upsert_by_key
 from macroseries.plans.tables import create_table, table_append
 from macroseries.session import shared_dir
 from macroseries.sources.tables import SCHEMAS
@@ -60,9 +58,9 @@ def stream_load(spark: SparkSession, landing: str, history: str, checkpoint: str
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         session.catalog.refreshTable(history)
-        new = except_distinct(clean_rows(batch, 0.0), session.table(history)).checkpoint()
+        new = new_observations(batch, session.table(history)).checkpoint()
         stamp = F.lit(_dt.datetime.now()).cast("timestamp_ntz")
-        table_append(new.select("series_id", "date", "value", F.lit(None).cast("date"), stamp), history)
+        table_append(new.select("series_id", "date", "value", "vintage_date", stamp), history)
 
     _run(raw_stream(spark, landing, max_files).writeStream.foreachBatch(append_batch), checkpoint)
     spark.catalog.refreshTable(history)
@@ -81,7 +79,7 @@ def stream_distinct(spark: SparkSession, landing: str, out: str, checkpoint: str
         "series_id", iso_date("date").alias("date"), decimal_value("value").alias("value"))
     distinct = typed.where(F.col("date").isNotNull()).dropDuplicates(["series_id", "date", "value"])
     _run(distinct.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.schema(distinct.schema).parquet(out)
 
 
 def stream_latest(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -107,7 +105,7 @@ def stream_latest(spark: SparkSession, landing: str, table: str, checkpoint: str
 
     shared_dir(spark)
     _run(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return spark.read.parquet(table).select("series_id", "date", "value", "fetch_id")
+    return spark.read.schema(updates.schema).parquet(table).select("series_id", "date", "value", "fetch_id")
 
 
 def stream_fetch_status(spark: SparkSession, requests_landing: str, catalog: DataFrame,

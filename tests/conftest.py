@@ -7,16 +7,8 @@ import tempfile
 
 import pytest
 
-from compare import assert_same_rows, duckdb_rows
 from macroseries.session import build_session
 
-__all__ = ["assert_same_rows", "data_dir", "duckdb_rows"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from macroseries.operators import calendar as cal
 from macroseries.operators import forecast as fc
 from macroseries.operators import indicators as ind

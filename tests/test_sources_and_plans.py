@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from macroseries.functions.parse import decimal_value, iso_date
 from macroseries.operators import fx
 from macroseries.plans import feeds, history

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from compare import assert_same_rows, data_dir
 from macroseries.functions.parse import decimal_value, iso_date
 from macroseries.operators.feeds import label_requests
 from macroseries.plans.load import stage_increment
