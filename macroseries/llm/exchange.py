@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS_PER_PARTITION = 8
+#: Text whose hashes are sorted and sent together; more text makes the packed rows fewer and smaller.
+SENT_BYTES = 4 << 20
 
 
 def pack(values: np.ndarray, ascending: bool = True) -> bytes:

@@ -263,6 +263,10 @@ def with_personal_data(documents: DataFrame, weights: np.ndarray | None = None)
 
     @F.arrow_udf(f"base {span}, spans {span}, redacted string")
     def personal(texts: pa.Array) -> pa.Array:
+        parts = [redact(texts.slice(at, 1000)) for at in range(0, len(texts), 1000)]
+        return pa.chunked_array(parts, parts[0].type).combine_chunks() if len(parts) > 1 else parts[0] if parts else redact(texts)
+
+    def redact(texts: pa.Array) -> pa.StructArray:
         base, every, redacted = [], [], []
         for value in texts:
             text = value.as_py()

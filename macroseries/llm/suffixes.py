@@ -27,8 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.llm.exchange import occurs_again, shared_hashes, unpack
-from macroseries.llm.words import SLICE_BYTES, BYTE_CODES, rolling, slices, text_bytes
+from macroseries.llm.exchange import SENT_BYTES, occurs_again, shared_hashes, unpack
+from macroseries.llm.words import BYTE_CODES, rolling, slices, text_bytes
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
@@ -41,8 +41,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     """Runs of windows with the same anchor: anchor hash, anchor place, first and last window start, text."""
     spread = length - ANCHOR_BYTES + 1
     parts = []
-    for at in range(0, max(1, len(data) - length + 1), SLICE_BYTES):
-        part = data[at : at + SLICE_BYTES + length - 1]
+    for at in range(0, max(1, len(data) - length + 1), SENT_BYTES):
+        part = data[at : at + SENT_BYTES + length - 1]
         n = len(part) - length + 1
         if n <= 0:
             continue
@@ -150,7 +150,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
 
     def anchors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         data, offsets = text_bytes(column)
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, SENT_BYTES):
             lo = offsets[first]
             key, _, _, _, text = anchored_runs(data[lo : offsets[last]], offsets[first : last + 1] - lo, length)
             yield key, text + first

@@ -43,6 +43,8 @@ FITTING = 0.9
 SEGMENT_TOKENS = 1 << 20
 SEGMENTS_PER_FILE = 16
 KNOWN_WORDS = 1_000_000
+#: Text that is encoded at a time; each distinct word of it is looked up once.
+ENCODED_BYTES = 4 << 20
 _MISSING = np.iinfo(np.int64).min
 
 
@@ -180,7 +182,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end: i
 
         for batch in batches:
             names = batch.column(0).fill_null(_MISSING).to_numpy()
-            for found in words(batch.column(1), PLAIN_LOWER):
+            for found in words(batch.column(1), PLAIN_LOWER, ENCODED_BYTES):
                 ids, per_word = tokens.encode(found)
                 ends = np.append(0, np.cumsum(per_word))[found.bounds()]
                 held.append((names[found.first_text : found.last_text], np.diff(ends) + 1, np.insert(ids, ends[1:], end)))

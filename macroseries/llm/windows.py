@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.llm.exchange import seen_in_smaller_id, shared_hashes, unpack
+from macroseries.llm.exchange import SENT_BYTES, seen_in_smaller_id, shared_hashes, unpack
 from macroseries.llm.words import PLAIN, windows, words
 
 WINDOW_WORDS = 13
@@ -41,7 +41,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) ->
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def hashed(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for found in words(column, PLAIN):
+        for found in words(column, PLAIN, SENT_BYTES):
             h, at = windows(found, width)
             yield h, found.text[at]
 
