@@ -206,6 +206,7 @@ def with_language(documents: DataFrame, model: Model) -> DataFrame:
     def language(texts: pa.Array) -> pa.Array:
         return predict(shared.value, texts)
 
+    language = language.asNondeterministic()  # else Spark runs it once more for a filter on its result
     return documents.withColumn("language", language(F.concat(F.lit("\n"), F.col("text").cast("string"), F.lit("\n"))))
 
 
