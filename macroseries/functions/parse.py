@@ -50,3 +50,19 @@ def is_missing(c) -> Column:
     c = _col(c)
     return c.isNull() | F.isnan(c) | (c == F.lit(0.0))
 
+
+def without_missing(c) -> Column:
+    """The value, with NULL in place of every form of a missing one."""
+    c = _col(c)
+    return F.when(~is_missing(c), c)
+
+
+def csv_fields(line) -> Column:
+    """The fields of one CSV line as an array of text.
+
+    Double quotes around a field are not part of it, a doubled quote inside
+    them stands for one, and commas inside them do not split it.
+    """
+    found = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(r',((?:"[^"]*+")++|[^,]*+)'), F.lit(1))
+    inner = lambda f: F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) > 1), inner(f)).otherwise(f))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroseries.functions.parse import decimal_value, is_readable_decimal, iso_date
+from macroseries.functions.parse import decimal_value, is_readable_decimal, iso_date, without_missing
 from macroseries.functions.status import request_status
+from macroseries.operators.current import current_values
 from macroseries.operators.sequence import previous_row
 from macroseries.session import shared_dir
 
@@ -212,3 +213,26 @@ def approx_quantiles(values: DataFrame, probs=(0.01, 0.5, 0.99), accuracy: int =
     names = [f"p{int(round(p * 100)):02d}" for p in probs]
     agg = values.groupBy("series_id").agg(q.alias("_q"))
     return agg.select("series_id", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """Differences between each series' latest file and history, over the file's dates.
+
+    ``not_loaded``: only the file has the date.  ``withdrawn``: only history
+    has it.  ``revised``: the values differ; a missing value equals a missing
+    one.  Rows without a real date don't count, also for which file is the
+    latest.  Columns: series_id, date, finding, feed_value, history_value.
+    """
+    rows = raw.select("series_id", "fetch_id", "arrived_at", "line_no", iso_date("date").alias("date"),
+                      without_missing(decimal_value("value")).alias("value")).where(F.col("date").isNotNull())
+    feed = (latest_snapshot_rows(rows).groupBy("series_id", "date")
+            .agg(F.max(F.struct("line_no", "value")).alias("_last"))
+            .select("series_id", "date", F.col("_last.value").alias("feed_value"), F.lit(True).alias("_fed")))
+    spans = feed.groupBy("series_id").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
+    covered = history.join(spans, "series_id").where(F.col("date").between(F.col("_from"), F.col("_to")))
+    held = current_values(covered).select("series_id", "date", without_missing("value").alias("history_value"),
+                                          F.lit(True).alias("_held"))
+    finding = (F.when(F.col("_held").isNull(), "not_loaded").when(F.col("_fed").isNull(), "withdrawn")
+               .when(~F.col("feed_value").eqNullSafe(F.col("history_value")), "revised"))
+    return (feed.join(held, ["series_id", "date"], "full").withColumn("finding", finding)
+            .where(F.col("finding").isNotNull()).select("series_id", "date", "finding", "feed_value", "history_value"))

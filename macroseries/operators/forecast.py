@@ -41,6 +41,37 @@ def forecast_trend(knots: DataFrame, horizon: int = 30, min_knots: int = 2) -> D
                         (F.col("_a") + F.col("_b") * t).alias("value"))
 
 
+def forecast_drift(knots: DataFrame, horizon: int = 30, min_knots: int = 60, half_life_days: float = 365.0,
+                   z: float = 1.2816) -> DataFrame:
+    """Forecasts from the last knot on, with the range that holds 80% of outcomes.
+
+    The trend is the mean change a day, in which a change counts half for
+    every ``half_life_days`` it lies before the last knot.  The spread around
+    that trend grows with the square root of the days ahead; ``z`` is its
+    multiple for the range.  Columns: series_id, date, horizon, value, lower, upper.
+    """
+    series = Window.partitionBy("series_id")
+    before = series.orderBy("date")
+    age = F.datediff(F.max("date").over(series), "date")
+    steps = knots.select("series_id", "date", "value", F.pow(F.lit(0.5), age / F.lit(half_life_days)).alias("_w"),
+                         (F.col("value") - F.lag("value").over(before)).alias("_dy"),
+                         F.datediff("date", F.lag("date").over(before)).alias("_dt"))
+    w, dy, dt = F.col("_w"), F.col("_dy"), F.col("_dt")
+    fits = steps.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("date").alias("_last"), F.max_by("value", "date").alias("_level"),
+        F.sum(F.when(dt.isNotNull(), w)).alias("_sw"), F.sum(w * dy).alias("_sy"), F.sum(w * dt).alias("_st"),
+        F.sum(w * dy * dy / dt).alias("_syy")).where(F.col("_n") >= max(min_knots, 2))
+    drift = F.col("_sy") / F.col("_st")
+    # The weighted mean of (dy - drift * dt)^2 / dt, multiplied out.
+    variance = (F.col("_syy") - drift * F.col("_sy")) / F.col("_sw")
+    ahead = fits.select("series_id", "_last", "_level", drift.alias("_drift"), F.greatest(variance, F.lit(0.0)).alias("_var"),
+                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    value = F.col("_level") + F.col("_drift") * F.col("horizon")
+    reach = F.lit(z) * F.sqrt(F.col("_var") * F.col("horizon"))
+    return ahead.select("series_id", F.date_add("_last", F.col("horizon")).alias("date"), "horizon", value.alias("value"),
+                        (value - reach).alias("lower"), (value + reach).alias("upper"))
+
+
 def backtest_trend(knots: DataFrame, min_history: int = 10) -> DataFrame:
     """Rolling-origin errors of the trend model.
 

@@ -8,14 +8,19 @@ vintages, which avoids looking ahead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.parse import is_missing
+from macroseries.operators.current import knots
 from macroseries.operators.interpolate import interp_linear, interp_spline
 
 MARKET_KIND = "equity_index"
 GDP_KIND = "gdp"
+#: The catalog's kinds of series, as columns of the daily panel.
+PANEL_KINDS = ("equity_index", "policy_rate", "bond_yield", "gdp", "price_index", "unemployment")
 
 
 def region_pairs(catalog: DataFrame) -> DataFrame:
@@ -164,3 +169,49 @@ def yield_policy_spread(knots: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = bond.join(policy, ["region", "date"])
     return joined.select("region", "date", "bond_yield", "policy_rate",
                          (F.col("bond_yield") - F.col("policy_rate")).alias("spread"))
+
+
+def region_series(catalog: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """region, kind, series_id: one series for each region and kind, the smallest id of several."""
+    return catalog.where(F.col("kind").isin(*kinds)).groupBy("region", "kind").agg(F.min("series_id").alias("series_id"))
+
+
+def daily_panel(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All indicators of a region side by side for every calendar day.
+
+    Each series is interpolated linearly between its knots and has no value
+    outside them.  Columns: region, date, then one for each of ``PANEL_KINDS``.
+    """
+    chosen = region_series(catalog, PANEL_KINDS)
+    days = interp_linear(knots(history.join(chosen, "series_id", "left_semi"))).join(chosen, "series_id")
+    return days.groupBy("region", "date").agg(*(F.max(F.when(F.col("kind") == k, F.col("value"))).alias(k) for k in PANEL_KINDS))
+
+
+def recessions(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Runs of two or more quarters of falling GDP, with the fall of GDP and of the market.
+
+    GDP falls in a quarter if it is below the quarter before; a missing
+    quarter ends a run.  The market is reduced to quarters before it meets
+    the recessions, so the join has a few hundred rows a region at most.
+    """
+    chosen = region_series(catalog, (MARKET_KIND, GDP_KIND))
+    found = knots(history.join(chosen, "series_id", "left_semi")).join(chosen, "series_id")
+    quarter = F.trunc("date", "quarter")
+    by_date = Window.partitionBy("region").orderBy("date")
+    gdp = found.where((F.col("kind") == GDP_KIND) & (F.col("date") == quarter)).select(
+        "region", "date", "value", F.lag("value").over(by_date).alias("_before"), F.lag("date").over(by_date).alias("_previous"))
+    falls = gdp.where((F.col("_previous") == F.add_months("date", -3)) & (F.col("value") < F.col("_before")))
+    # Falling quarters in a row share their distance to their own row number.
+    count = F.year("date") * 4 + F.quarter("date")
+    runs = (falls.withColumn("_run", count - F.row_number().over(by_date)).groupBy("region", "_run")
+            .agg(F.min("date").alias("first_quarter"), F.max("date").alias("last_quarter"),
+                 F.count(F.lit(1)).cast("int").alias("n_quarters"),
+                 (F.max_by("value", "date") / F.min_by("_before", "date") - 1).alias("gdp_change"))
+            .where(F.col("n_quarters") >= 2).drop("_run"))
+    market = (found.where(F.col("kind") == MARKET_KIND).groupBy("region", quarter.alias("_quarter"))
+              .agg(F.min("value").alias("_low"), F.max_by("value", "date").alias("_close"))
+              .withColumnRenamed("region", "_region"))
+    joined = runs.join(market, (F.col("region") == F.col("_region")) & (F.col("_quarter") <= F.col("last_quarter")), "left")
+    during = F.col("_quarter") >= F.col("first_quarter")
+    change = F.min(F.when(during, F.col("_low"))) / F.max_by("_close", F.when(~during, F.col("_quarter"))) - 1
+    return joined.groupBy("region", "first_quarter", "last_quarter", "n_quarters", "gdp_change").agg(change.alias("market_change"))

@@ -235,6 +235,11 @@ def forecast_seasonal(spark: SparkSession, data_dir: str, horizon: int = 30) ->
     return fc.forecast_seasonal(_knots(spark, data_dir), horizon)
 
 
+def forecast_with_range(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Forecast from the recent trend of every series, with its 80% range."""
+    return fc.forecast_drift(_knots(spark, data_dir), horizon)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin errors of the trend forecast per series."""
     return fc.backtest_trend(_knots(spark, data_dir))

@@ -93,6 +93,32 @@ e AS (SELECT region, (sy - b * st) / n + b * t - value AS err, value FROM f)
 SELECT region, count(*) AS n, avg(abs(err)) AS mae, avg(abs(err) / abs(value)) AS mape
 FROM e GROUP BY 1"""
 
+_CHOSEN = """
+chosen AS (SELECT region, kind, min(series_id) AS series_id FROM series_catalog GROUP BY 1, 2),
+k AS (SELECT c.region, c.kind, k.date, k.value FROM knots k JOIN chosen c ON k.series_id = c.series_id)"""
+REGION_DAILY_PANEL_SQL = f"""
+WITH {CURRENT_SQL}, {_CHOSEN},
+seg AS (SELECT *, lead(date) OVER w AS d1, lead(value) OVER w AS v1
+        FROM k WINDOW w AS (PARTITION BY region, kind ORDER BY date)),
+days AS (SELECT *, CAST(unnest(generate_series(date, coalesce(d1 - 1, date), INTERVAL 1 DAY)) AS DATE) AS d FROM seg),
+v AS (SELECT region, kind, d, CASE WHEN d = date THEN value ELSE value + (v1 - value) * (d - date) / (d1 - date) END AS v
+      FROM days)
+SELECT region, d, {", ".join(f"max(v) FILTER (WHERE kind = '{kind}')" for kind in ind.PANEL_KINDS)}
+FROM v GROUP BY 1, 2"""
+RECESSION_PERIODS_SQL = f"""
+WITH {CURRENT_SQL}, {_CHOSEN},
+g AS (SELECT region, date, value FROM k WHERE kind = 'gdp' AND day(date) = 1 AND month(date) IN (1, 4, 7, 10)),
+f AS (SELECT g.region, g.date, g.value, b.value AS before FROM g JOIN g b
+      ON g.region = b.region AND b.date + INTERVAL 3 MONTH = g.date AND g.value < b.value),
+first AS (SELECT * FROM f ANTI JOIN f p ON f.region = p.region AND p.date + INTERVAL 3 MONTH = f.date),
+last AS (SELECT * FROM f ANTI JOIN f n ON f.region = n.region AND n.date - INTERVAL 3 MONTH = f.date),
+r AS (SELECT a.region, a.date AS d0, min(b.date) AS d1, any_value(a.before) AS before, arg_min(b.value, b.date) AS final
+      FROM first a JOIN last b ON a.region = b.region AND b.date >= a.date GROUP BY 1, 2)
+SELECT region, d0, d1, CAST(date_diff('month', d0, d1) / 3 + 1 AS INTEGER), final / before - 1,
+  (SELECT min(value) FROM k WHERE kind = 'equity_index' AND k.region = r.region AND date >= d0 AND date < d1 + INTERVAL 3 MONTH)
+  / (SELECT arg_max(value, date) FROM k WHERE kind = 'equity_index' AND k.region = r.region AND date < d0) - 1
+FROM r WHERE d1 > d0"""
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
@@ -183,3 +209,16 @@ def indicator_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) ->
 def indicator_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin errors of the indicator's trend forecast per region."""
     return fc.backtest_trend(_ratio_series(spark, data_dir)).withColumnRenamed("series_id", "region")
+
+
+def region_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator of a region for every calendar day, written as a table in order of region and date."""
+    panel = ind.daily_panel(_history(spark, data_dir), _catalog(spark, data_dir))
+    folder = run_folder(spark, "region_panel")
+    write_parquet(panel.repartitionByRange("region", "date"), folder, sort_within=("region", "date"))
+    return spark.read.schema(panel.schema).parquet(folder)
+
+
+def recession_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's recessions, with how far GDP and the market fell."""
+    return ind.recessions(_history(spark, data_dir), _catalog(spark, data_dir))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macroseries.functions.parse import csv_fields
+
 CSV_TEXT_SCHEMA = T.StructType([T.StructField("date", T.StringType()),
                                 T.StructField("value", T.StringType())])
 FETCH_SCHEMA = T.StructType([
@@ -69,16 +71,31 @@ def feed_fetch(requests: DataFrame, timeout: float = 10.0, parallelism: int | No
     return requests.select("series_id", "url").repartition(n).mapInPandas(fetch, FETCH_SCHEMA)
 
 
-def body_rows(fetched: DataFrame) -> DataFrame:
+def header_fields(body: Column) -> Column:
+    """The fields of a body's first line."""
+    return csv_fields(F.split(body, r"\r?\n", 2)[0])
+
+
+def body_lines(fetched: DataFrame, *keep: str) -> DataFrame:
+    """Every line after the header that is not empty: ``keep``, line_no (from 1) and its fields."""
+    lines = fetched.where(F.col("body").isNotNull()).select(
+        *keep, F.posexplode(F.split(F.col("body"), r"\r?\n")).alias("line_no", "_line"))
+    return lines.where((F.col("line_no") > 0) & (F.col("_line") != "")).select(
+        *keep, F.col("line_no").cast("int"), csv_fields("_line").alias("fields"))
+
+
+def text_field(position: Column | int) -> Column:
+    """One of ``fields`` by its position from 0; NULL if it is empty or absent."""
+    return F.nullif(F.get("fields", position), F.lit(""))
+
+
+def body_rows(fetched: DataFrame, *keep: str) -> DataFrame:
     """Raw rows of downloaded bodies: one per body line after the header.
 
-    Columns: series_id, line_no (from 1), date, value, all text.
+    Columns: series_id, ``keep``, line_no (from 1), date, value, the last two as text.
     """
-    lines = fetched.where(F.col("body").isNotNull()).select(
-        "series_id", F.posexplode(F.split(F.col("body"), r"\r?\n")).alias("line_no", "line"))
-    fields = F.from_csv("line", F.lit("date string, value string"), {"mode": "PERMISSIVE"})
-    return lines.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
-        "series_id", F.col("line_no").cast("int"), fields["date"].alias("date"), fields["value"].alias("value"))
+    return body_lines(fetched, "series_id", *keep).select(
+        "series_id", *keep, "line_no", text_field(0).alias("date"), text_field(1).alias("value"))
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -92,3 +109,15 @@ def landed_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     return df.select(F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("series_id"),
                      F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).alias("file_name"), "date", "value")
+
+
+def landed_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed CSV under ``root/<series_id>/`` as one row: series_id, file_name, body.
+
+    A feed file holds one series' requested window, at most one line a day,
+    so a whole file is a small value.
+    """
+    path = F.col("_metadata.file_path")
+    return spark.read.text(f"{root.rstrip('/')}/*/*.csv", wholetext=True).select(
+        F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("series_id"),
+        F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).alias("file_name"), F.col("value").alias("body"))

@@ -162,11 +162,11 @@ def test_interpolation_python_runs_on_knots_only(spark):
     assert "FlatMapGroupsInPandas" not in _plan(alignment.interp_linear(spark, data_dir("sf0.001")))
 
 
-def test_increment_prunes_history_to_loaded_series(spark):
+def test_increment_shuffles_rows_and_history_once(spark):
     from macroseries.plans import increments
 
     plan = _plan(increments.stage_increment_query(spark, data_dir("sf0.001")))
-    assert "LeftSemi" in plan and "LeftAnti" in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
 def test_current_values_group_by_series_and_date(spark):
