@@ -1,7 +1,6 @@
 """Forecasts and forecast checks on knots (one usable value per series and date).
 
-The trend model is ordinary least squares of value on t, the days since
-the series' first knot.  Its fit is two built-in aggregates
+The trend model is ordinary least squares of value on the days passed.  Its fit is two built-in aggregates
 (``regr_slope``, ``regr_intercept``) with partial aggregation, so a series
 of any length is fitted without gathering it in one place.  The rolling
 backtest uses running sums over the knots of a series.  The seasonal model
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 YEAR_DAYS = 365.25
+#: The day from which trend fits count; near the data, so that intercepts stay small.
+ORIGIN = "2010-01-01"
 
 
 def _with_t(knots: DataFrame) -> DataFrame:
@@ -28,17 +29,21 @@ def _with_t(knots: DataFrame) -> DataFrame:
 
 
 def forecast_trend(knots: DataFrame, horizon: int = 30, min_knots: int = 2) -> DataFrame:
-    """Least-squares line per series, ``horizon`` days past its last knot."""
-    fits = (_with_t(knots).groupBy("series_id")
-            .agg(F.regr_slope("value", "_t").alias("_b"), F.regr_intercept("value", "_t").alias("_a"),
-                 F.min("date").alias("_first"), F.max("date").alias("_last"),
-                 F.count(F.lit(1)).alias("_n"))
+    """Least-squares line per series, ``horizon`` days past its last knot.
+
+    Days count from one fixed date for all series, so the fit is a single
+    aggregate.
+    """
+    origin = F.lit(ORIGIN).cast("date")
+    t = F.datediff("date", origin).cast("double")
+    fits = (knots.groupBy("series_id")
+            .agg(F.regr_slope("value", t).alias("_b"), F.regr_intercept("value", t).alias("_a"),
+                 F.max("date").alias("_last"), F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= min_knots))
     steps = fits.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     date = F.date_add("_last", F.col("horizon"))
-    t = F.datediff(date, "_first").cast("double")
     return steps.select("series_id", date.alias("date"), F.col("horizon").cast("int"),
-                        (F.col("_a") + F.col("_b") * t).alias("value"))
+                        (F.col("_a") + F.col("_b") * F.datediff(date, origin)).alias("value"))
 
 
 def forecast_drift(knots: DataFrame, horizon: int = 30, min_knots: int = 60, half_life_days: float = 365.0,
