@@ -4,8 +4,12 @@ Every task sorts the hashes of its texts, cuts them into buckets by value and
 sends each bucket as one packed row.  A bucket sees all occurrences of its
 hashes, so it can decide which to report; the reports go back to their texts,
 again packed.  The number of buckets follows the number of input partitions,
-so the memory of a task stays the same as data grow, and a hash that is very
-frequent costs one entry per slice and text, never a row of its own.
+so the memory of a task stays the same as data grow.
+
+What a slice of texts can tell by itself it does not ask: repeats inside the
+slice are reported at once, spread by text, and the bucket of a hash gets one
+entry per slice.  So a passage that a third of all texts share does not gather
+an entry of each of them in one place.
 """
 
 from __future__ import annotations
@@ -45,6 +49,14 @@ def _split(part: np.ndarray, n: int) -> Iterator[tuple[int, slice]]:
         yield int(k), slice(int(edges[k]), int(edges[k + 1]))
 
 
+def _by_text(values: np.ndarray, owner: np.ndarray, n: int) -> list[tuple[int, bytes, bytes]]:
+    """Reported hashes and their text ids, packed into n parts by text id."""
+    part = owner % n
+    order = np.lexsort((values, owner, part))
+    values, owner, part = values[order], owner[order], part[order]
+    return [(k, pack(values[s]), pack(owner[s], False)) for k, s in _split(part, n)]
+
+
 def shared_hashes(
     texts: DataFrame,
     hashes: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]],
@@ -55,8 +67,11 @@ def shared_hashes(
     ``texts`` has columns ``doc_id`` (long) and ``text``.  ``hashes`` yields,
     slice by slice, hash values with the number of the text each comes from.
     ``judge`` gets the hashes of a bucket in ascending order with their text
-    ids and returns which occurrences to report.  Rows without an id take no
-    part.  The result has columns ``owner`` and ``hashes`` (packed).
+    ids and returns which occurrences to report.  It must come to the same
+    result when, of all occurrences in some of the texts, it sees only one in
+    the text with the smallest id and has been asked about the others before.
+    Rows without an id take no part.  The result has columns ``owner`` and
+    ``hashes`` (packed).
     """
     n = max(8, BUCKETS_PER_PARTITION * texts.rdd.getNumPartitions())
 
@@ -65,24 +80,27 @@ def shared_hashes(
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for values, text in hashes(batch.column(1)):
                 owner = ids[text]
+                if not len(values):
+                    continue
                 order = np.argsort(values)
                 values, owner = values[order], owner[order]
+                told = judge(values, owner)
+                rows = [(*row, True) for row in _by_text(values[told], owner[told], n)]
+                first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+                values, owner = values[first], np.minimum.reduceat(owner, first)
                 bucket = ((values >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-                rows = [(k, pack(values[s]), pack(owner[s], False)) for k, s in _split(bucket.astype(np.int64), n)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "hashes", "owners"])
+                rows += [(k, pack(values[s]), pack(owner[s], False), False) for k, s in _split(bucket.astype(np.int64), n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.bool_()))], ["part", "hashes", "owners", "told"])
 
     def report(rows: pd.DataFrame) -> pd.DataFrame:
-        values = np.concatenate([unpack(x) for x in rows["hashes"]])
-        owner = np.concatenate([unpack(x, np.int64, False) for x in rows["owners"]])
+        before, asked = rows[rows["told"]], rows[~rows["told"]]
+        values = np.concatenate([np.zeros(0, np.uint64), *map(unpack, asked["hashes"])])
+        owner = np.concatenate([np.zeros(0, np.int64), *(unpack(x, np.int64, False) for x in asked["owners"])])
         order = np.argsort(values)
         values, owner = values[order], owner[order]
         told = judge(values, owner)
-        values, owner = values[told], owner[told]
-        group = owner % n
-        order = np.lexsort((values, owner, group))
-        values, owner, group = values[order], owner[order], group[order]
-        return pd.DataFrame([(k, pack(values[s]), pack(owner[s], False)) for k, s in _split(group, n)], columns=["part", "hashes", "owners"])
+        now = pd.DataFrame(_by_text(values[told], owner[told], n), columns=["part", "hashes", "owners"])
+        return pd.concat([before[now.columns], now])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.concatenate([unpack(x) for x in rows["hashes"]])
@@ -96,8 +114,8 @@ def shared_hashes(
         ends = np.append(starts[1:], len(owner))
         return pd.DataFrame({"owner": owner[starts], "hashes": [pack(values[a:b]) for a, b in zip(starts, ends)]})
 
-    sent = texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(send, "bucket int, hashes binary, owners binary")
-    told = sent.groupBy("bucket").applyInPandas(report, "part int, hashes binary, owners binary")
+    sent = texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(send, "part int, hashes binary, owners binary, told boolean")
+    told = sent.groupBy("part").applyInPandas(report, "part int, hashes binary, owners binary")
     return told.groupBy("part").applyInPandas(gather, "owner long, hashes binary")
 
 
