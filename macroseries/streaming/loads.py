@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.parse import decimal_value, iso_date
 from macroseries.functions.status import request_status
-from macroseries.plans.load import new_observations, upsert_by_key
+from macroseries.plans.load import new_observations
 from macroseries.plans.tables import create_table, table_append
 from macroseries.session import shared_dir
 from macroseries.sources.tables import SCHEMAS
@@ -82,30 +82,31 @@ def stream_distinct(spark: SparkSession, landing: str, out: str, checkpoint: str
     return spark.read.schema(distinct.schema).parquet(out)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """The latest row (arrival time, then fetch id, then line number) of every series and date."""
+    row = F.struct("arrived_at", "fetch_id", "line_no", "value")
+    return rows.groupBy("series_id", "date").agg(F.max(row).alias("_l")).select("series_id", "date", "_l.*")
+
+
 def stream_latest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                   max_files: int | None = None) -> DataFrame:
-    """Keep ``table`` holding the latest received value of every series and date.
+    """The latest received value of every series and date.
 
-    The latest row (arrival time, then fetch id, then line number) per key is
-    a streaming aggregate kept in state; each batch's changed keys are
-    upserted into the table.
+    The latest row per key is a streaming aggregate kept in state.  Each batch
+    appends the rows of its keys to ``table`` and leaves the files of earlier
+    batches alone; the newest row of a key replaces the others on reading.  A
+    batch that is replayed after a failure appends the same rows again, which
+    changes nothing.
     """
     typed = raw_stream(spark, landing, max_files).select(
         "series_id", iso_date("date").alias("date"), decimal_value("value").alias("value"),
         "arrived_at", "fetch_id", "line_no").where(F.col("date").isNotNull())
-    latest = typed.groupBy("series_id", "date").agg(
-        F.max(F.struct("arrived_at", "fetch_id", "line_no", "value")).alias("_l"))
-    updates = latest.select("series_id", "date", F.col("_l.value").alias("value"),
-                            F.col("_l.fetch_id").alias("fetch_id"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch several times; materialize the batch's
-        # changed keys once instead of re-running the stateful aggregate.
-        upsert_by_key(batch.checkpoint(), table)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(table)
 
-    shared_dir(spark)
-    _run(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return spark.read.schema(updates.schema).parquet(table).select("series_id", "date", "value", "fetch_id")
+    _run(_latest(typed).writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    return _latest(spark.read.schema(typed.schema).parquet(table)).select("series_id", "date", "value", "fetch_id")
 
 
 def stream_fetch_status(spark: SparkSession, requests_landing: str, catalog: DataFrame,

@@ -86,6 +86,20 @@ def test_stream_goes_on_after_a_page_without_dates(spark):
         assert got == k
 
 
+def test_small_batch_leaves_written_files_alone(spark):
+    folder = run_folder(spark, "latest")
+    table = f"{folder}/table".removeprefix("file:")
+    files = lambda: {f: os.stat(f"{table}/{f}").st_mtime_ns for f in os.listdir(table) if f.endswith(".parquet")}
+    rows = [(1, "S", 1, "2021-03-01", "3"), (1, "S", 2, "2021-03-02", "4")], [(2, "S", 1, "2021-03-02", "5")]
+    kept = {}
+    for batch in rows:
+        _raw(spark, batch).write.mode("append").parquet(f"{folder}/landing")
+        got = stream_latest(spark, f"{folder}/landing", table, f"{folder}/checkpoint")
+        assert kept.items() <= files().items()
+        kept = files()
+    assert sorted((r.date.day, r.value, r.fetch_id) for r in got.collect()) == [(1, 3.0, 1), (2, 5.0, 2)]
+
+
 def test_dates_end_where_the_text_ends(spark):
     df = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",), ("2024-02-30",)], "d string").select(iso_date("d").alias("d"))
     assert [r.d for r in df.collect()] == [dt.date(2024, 1, 2), None, None]
