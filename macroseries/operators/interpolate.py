@@ -200,39 +200,37 @@ def leave_one_out(x: np.ndarray, y: np.ndarray, k: int = 2) -> dict[str, np.ndar
     spline (exact, through the sweeps of ``_sweeps``) and their mean.
     """
     n = len(x)
+    if n < 3:
+        return {method: np.zeros(0) for method in ("linear", "knn", "spline", "ensemble")}
     h, p, q, u, v = _sweeps(x, y)
-    lin, knn, spl = np.zeros(n - 2), np.zeros(n - 2), np.zeros(n - 2)
-    for i in range(1, n - 1):
-        lo, hi = i - 1, i + 1
-        hm = x[hi] - x[lo]
-        lin[i - 1] = y[lo] + (y[hi] - y[lo]) * (x[i] - x[lo]) / hm
-        cands = [j for j in range(max(0, i - k), min(n, i + k + 1)) if j != i]
-        cands.sort(key=lambda j: (abs(x[j] - x[i]), x[j]))
-        knn[i - 1] = sum(y[j] for j in cands[:k]) / len(cands[:k])
-        # Rows of the reduced system at the two knots around the gap.
-        a11 = a12 = a21 = a22 = b1 = b2 = 0.0
-        if lo > 0:
-            hl = h[lo - 1]
-            a11 = hl * q[lo - 1] + 2.0 * (hl + hm)
-            a12 = hm
-            b1 = 6.0 * ((y[hi] - y[lo]) / hm - (y[lo] - y[lo - 1]) / hl) - hl * p[lo - 1]
-        if hi < n - 1:
-            hr = h[hi]
-            a21 = hm
-            a22 = 2.0 * (hm + hr) + hr * v[hi + 1]
-            b2 = 6.0 * ((y[hi + 1] - y[hi]) / hr - (y[hi] - y[lo]) / hm) - hr * u[hi + 1]
-        if lo > 0 and hi < n - 1:
-            det = a11 * a22 - a12 * a21
-            m_lo, m_hi = (b1 * a22 - a12 * b2) / det, (a11 * b2 - a21 * b1) / det
-        elif lo > 0:
-            m_lo, m_hi = b1 / a11, 0.0
-        elif hi < n - 1:
-            m_lo, m_hi = 0.0, b2 / a22
-        else:
-            m_lo = m_hi = 0.0
-        ra, rb = x[hi] - x[i], x[i] - x[lo]
-        spl[i - 1] = (m_lo * ra ** 3 / (6 * hm) + m_hi * rb ** 3 / (6 * hm)
-                      + (y[lo] / hm - m_lo * hm / 6) * ra + (y[hi] / hm - m_hi * hm / 6) * rb)
+    i = np.arange(1, n - 1)
+    lo, hi = i - 1, i + 1
+    hm, ra, rb = x[hi] - x[lo], x[hi] - x[i], x[i] - x[lo]
+    slope = (y[hi] - y[lo]) / hm
+    lin = y[lo] + slope * rb
+
+    # The k nearest are among the k on either side; a stable sort lets the earlier win ties.
+    near = i[:, None] + np.array([d for d in range(-k, k + 1) if d])
+    inside = (near >= 0) & (near < n)
+    near = np.clip(near, 0, n - 1)
+    order = np.argsort(np.where(inside, np.abs(x[near] - x[i, None]), np.inf), axis=1, kind="stable")[:, :k]
+    used = np.take_along_axis(inside, order, axis=1)
+    knn = (np.take_along_axis(y[near], order, axis=1) * used).sum(axis=1) / used.sum(axis=1)
+
+    # Rows of the reduced system at the two knots around the gap; an end knot has no curvature.
+    left, right = lo > 0, hi < n - 1
+    before, after = np.maximum(lo - 1, 0), np.minimum(hi + 1, n - 1)
+    hl, hr = np.where(left, h[before], 1.0), np.where(right, h[np.minimum(hi, n - 2)], 1.0)
+    a11 = np.where(left, hl * q[before] + 2.0 * (hl + hm), 1.0)
+    a12 = np.where(left, hm, 0.0)
+    b1 = np.where(left, 6.0 * (slope - (y[lo] - y[before]) / hl) - hl * p[before], 0.0)
+    a22 = np.where(right, 2.0 * (hm + hr) + hr * v[after], 1.0)
+    a21 = np.where(right, hm, 0.0)
+    b2 = np.where(right, 6.0 * ((y[after] - y[hi]) / hr - slope) - hr * u[after], 0.0)
+    det = a11 * a22 - a12 * a21
+    m_lo, m_hi = (b1 * a22 - a12 * b2) / det, (a11 * b2 - a21 * b1) / det
+    spl = (m_lo * ra ** 3 / (6 * hm) + m_hi * rb ** 3 / (6 * hm)
+           + (y[lo] / hm - m_lo * hm / 6) * ra + (y[hi] / hm - m_hi * hm / 6) * rb)
     return {"linear": lin, "knn": knn, "spline": spl, "ensemble": (lin + knn + spl) / 3}
 
 
