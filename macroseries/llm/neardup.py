@@ -65,7 +65,7 @@ def set_code(shingles: np.ndarray) -> int:
 
 
 def sketches(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document its set's size and code, and 32 minimum hashes (null for an empty set)."""
+    """Per document (``doc_id``, ``text``, ``text_hash``) its set's size and code, and 32 minimum hashes (null for an empty set)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +81,10 @@ def sketches(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
                         lows[filled, i] = np.minimum.reduceat(((everything ^ (seed >> np.uint64(7))) * seed) >> np.uint64(32), starts)
                 signature = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * len(_SEEDS), pa.int32()), pa.array(lows.view(np.int32).ravel()))
                 codes = pa.array([set_code(x) if len(x) else None for x in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(found.first_text, len(sets)), pa.array(sizes, pa.int64()), codes, signature.cast(pa.list_(pa.int32()))], ["doc_id", "n_shingles", "code", "signature"])
+                ids, hashes = (batch.column(i).slice(found.first_text, len(sets)) for i in (0, 2))
+                yield pa.RecordBatch.from_arrays([ids, hashes, pa.array(sizes, pa.int64()), codes, signature.cast(pa.list_(pa.int32()))], ["doc_id", "text_hash", "n_shingles", "code", "signature"])
 
-    return documents.mapInArrow(sketch, "doc_id long, n_shingles long, code long, signature array<int>")
+    return documents.mapInArrow(sketch, "doc_id long, text_hash long, n_shingles long, code long, signature array<int>")
 
 
 def table_keys() -> F.Column:
@@ -148,20 +149,25 @@ def family_links(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Put every document into its group of near duplicates.
+def text_hash() -> F.Column:
+    """Tells texts under one id apart."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def grouped_documents(spark: SparkSession, documents: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
+    """Find the first document of the group of near duplicates of every row.
 
     Takes ``doc_id`` and ``text``.  Two documents are linked when their shingle
     sets share at least ``percent`` per cent of their union.  Returns for every
-    row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable
-    over links) and ``kept`` (whether the row has that id).  Documents without
-    words are linked with nothing.  Rows that share an id and a text are one
-    document and get the same answer; a row without an id links nothing, has
-    no component and stays.
+    row ``doc_id``, ``text_hash``, ``n_shingles`` and ``first``: ``doc_id`` and
+    ``text_hash`` of the document with the smallest id reachable over links.
+    Documents without words are linked with nothing.  Rows that share an id and
+    a text are one document and get the same answer; a row without an id links
+    nothing and has no first document.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_hash().alias("text_hash"))
     docs = stored(spark, sketches(documents, width), "sketches")
-    sets = docs.where("code is not null and doc_id is not null").groupBy("code").agg(F.min(F.struct("doc_id", "signature")).alias("one")).select("code", "one.*")
+    sets = docs.where("code is not null and doc_id is not null").groupBy("code").agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("one")).select("code", "one.*")
 
     keys = sets.select("code", F.explode(table_keys()).alias("key"))
     centres = keys.groupBy("key").agg(F.min("code").alias("centre"), F.max("code").alias("other")).where("centre <> other")
@@ -184,17 +190,29 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
                 packed = [pack(x) if len(x) and set_code(x) == c else None for x, c in zip(shingle_sets(found, width), batch.column(1).slice(found.first_text).to_pylist())]
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(found.first_text, len(packed)), batch.column(2).slice(found.first_text, len(packed)), pa.array(packed, pa.binary())], ["code", "units", "shingles"])
 
-    wanted = placed.join(sets.select(F.col("code").alias("node"), "doc_id"), "node")
-    texts = documents.join(wanted, "doc_id").select("text", F.col("node").alias("code"), "units")
+    wanted = placed.join(sets.select(F.col("code").alias("node"), "doc_id", "text_hash"), "node")
+    texts = documents.join(wanted, ["doc_id", "text_hash"]).select("text", F.col("node").alias("code"), "units")
     members = texts.mapInArrow(sets_of, "code long, units array<string>, shingles binary").where("shingles is not null")
     links = family_links(members.select(F.explode("units").alias("unit"), "code", "shingles"), percent)
 
     roots = components(spark, links)
-    named = sets.select("code", "doc_id").join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
-    smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    of_set = named.join(smallest, "root").select("code", "component_id")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return docs.join(of_set, "code", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    named = sets.select("code", "doc_id", "text_hash").join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    smallest = named.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    of_set = named.join(smallest, "root").select("code", "first")
+    first = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", F.struct("doc_id", "text_hash")))
+    return docs.join(of_set, "code", "left").select("doc_id", "text_hash", "n_shingles", first.alias("first"))
+
+
+def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
+    """Put every document into its group of near duplicates.
+
+    Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the
+    smallest id of its group) and ``kept`` (whether the row has that id).  A row
+    without an id has no component and stays.
+    """
+    component = F.col("first.doc_id")
+    found = grouped_documents(spark, documents, percent, width)
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
