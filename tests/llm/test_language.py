@@ -47,3 +47,12 @@ def test_odd_rows(spark):
     empty = df.limit(0)
     assert with_language(empty, learn_languages(empty)).collect() == []
     assert {r.language.lang for r in with_language(df, learn_languages(empty)).collect()} == {"und"}
+
+
+def test_learns_from_the_whole_length_of_texts(spark):
+    menu = "home search contact login " * 150
+    body = {"en": "the cat and the other thing with this ", "de": "der hund und die katze nicht mit einer "}
+    rows = [(k, menu + f"{k} " + body[lang] * 2000, lang) for k in range(30) for lang in body]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    got = predict(model, pa.array([f"\n{x}\n" for x in body.values()])).to_pylist()
+    assert [x["lang"] for x in got] == list(body) and min(x["score"] for x in got) > 0.9
