@@ -188,14 +188,17 @@ def learn_languages(documents: DataFrame) -> Model:
     """Fit a model to a bounded sample of the labelled documents that are not held out.
 
     Of a long text it sees a piece from anywhere, as its start may be a menu or
-    a licence in another language.
+    a licence in another language.  Rows that share an id (or have none) and a
+    text count once.
     """
     labelled = documents.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    document = F.xxhash64("doc_id", "text")
+    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct(document).alias("n")).collect()}
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(SAMPLE_DOCUMENTS / n)) for lang, n in counts.items()], F.lit(0.0))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = labelled.where(F.pmod(document, F.lit(1_000_000)) < share * 1_000_000)
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
-    rows = sorted(drawn.select(F.substring("text", start, SAMPLE_CHARACTERS), "lang").collect())
+    pieces = drawn.select(document.alias("document"), F.substring("text", start, SAMPLE_CHARACTERS).alias("piece"), "lang").distinct()
+    rows = sorted(pieces.select("piece", "lang").collect())
     return learn([r[0] for r in rows], [r[1] for r in rows])
 
 

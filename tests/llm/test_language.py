@@ -56,3 +56,10 @@ def test_learns_from_the_whole_length_of_texts(spark):
     model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     got = predict(model, pa.array([f"\n{x}\n" for x in body.values()])).to_pylist()
     assert [x["lang"] for x in got] == list(body) and min(x["score"] for x in got) > 0.9
+
+
+def test_sample_stays_bounded_without_ids(spark, monkeypatch):
+    monkeypatch.setattr("macroseries.llm.language.learn", lambda texts, labels: labels)
+    rows = [(None, f"text {k}", "en") for k in range(1500)] + [(None, "always the same", "de")] * 1500
+    labels = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert 120 < labels.count("en") < 280 and labels.count("de") == 1
