@@ -35,7 +35,9 @@ SCORE_SCALE = 2_000_000
 #: One run of words in so many ends a chunk.
 PERIOD = 32
 #: Distinct chunks that are counted together (as a power of two).
-BLOCK_BITS = 13
+BLOCK_BITS = 15
+#: Bits of a hash that the first count leaves out; phrases that it confuses are told apart by the second.
+DROPPED_BITS = np.uint64(16)
 PARSED_BYTES = 4 << 20
 UNKNOWN = "und"
 
@@ -115,19 +117,32 @@ def frequent_phrases(spark: SparkSession, dictionary: DataFrame, longest: int =
     n = max(8, BUCKETS_PER_PARTITION * dictionary.rdd.getNumPartitions())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = None, []
+
+        def packed() -> pa.RecordBatch:
+            h, _, weights = _summed(*(np.concatenate(x) for x in zip(*held)))
+            bucket = ((h >> (np.uint64(32) - DROPPED_BITS)) * np.uint64(n)) >> np.uint64(32)
+            cuts = np.searchsorted(bucket, np.arange(n + 1, dtype=np.uint64))
+            rows = [(k, block, pack(h[cuts[k] : cuts[k + 1]]), pack(weights[cuts[k] : cuts[k + 1]], False)) for k in np.flatnonzero(np.diff(cuts)).tolist()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["bucket", "block", "hashes", "weights"])
+
         for batch in batches:
-            block = batch.column(0).to_numpy()
-            edges = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block)) if len(block) else []
+            blocks = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
             for a, b in zip(edges[:-1], edges[1:]):
-                some, rows = batch.slice(a, b - a), []
+                if a == b:
+                    continue
+                if blocks[a] != block:
+                    if held:
+                        yield packed()
+                    block, held = int(blocks[a]), []
+                some = batch.slice(a, b - a)
                 times = some.column(4).to_numpy()
                 for found, h, at, _ in _ngrams(some.column(1), some.column(2), some.column(3).to_numpy(), longest):
-                    h, _, weights = _summed(h, times[found.text[at]])
-                    bucket = ((h >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-                    cuts = np.searchsorted(bucket, np.arange(n + 1, dtype=np.uint64))
-                    rows += [(k, int(block[a]), pack(h[cuts[k] : cuts[k + 1]]), pack(weights[cuts[k] : cuts[k + 1]], False)) for k in np.flatnonzero(np.diff(cuts)).tolist()]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["bucket", "block", "hashes", "weights"])
+                    h, _, weights = _summed(h >> DROPPED_BITS, times[found.text[at]])
+                    held.append((h, weights))
+        if held:
+            yield packed()
 
     def often(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = [unpack(x) for x in rows["hashes"]]
@@ -145,7 +160,7 @@ def frequent_phrases(spark: SparkSession, dictionary: DataFrame, longest: int =
             langs, texts, own, times = (chunk_rows[c].combine_chunks() for c in ("lang", "chunk", "own", "times"))
             names, times = langs.to_pylist(), times.to_numpy()
             for found, h, at, length in _ngrams(langs, texts, own.to_numpy(), longest):
-                known = np.isin(h, wanted)
+                known = np.isin(h >> DROPPED_BITS, wanted)
                 h, at, length = h[known], at[known], length[known]
                 _, one, weights = _summed(h, times[found.text[at]])
                 at, text = at[one], found.data.tobytes()
