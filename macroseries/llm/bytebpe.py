@@ -20,6 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARACTERS = 100_000
 #: No match of the split pattern goes on from a visible character to a space or line feed.
 _SAFE = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \n])")
+#: The library's pattern search gives up on longer runs of white space, which are encoded as one piece instead.
+SPACE_CHARACTERS = 10_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -45,11 +47,24 @@ def parts(text: str, size: int = PART_CHARACTERS) -> Iterator[str]:
 
 
 def encode(encoding, text: str | None) -> list[int]:
-    """Token ids of a whole text; null is empty."""
+    """Token ids of a whole text; null is empty.
+
+    A run of white space is one match of the split pattern, but for its last
+    character if something follows, which belongs to that.
+    """
     text = text or ""
     if len(text) <= PART_CHARACTERS:
         return encoding.encode_ordinary(text)
-    return [i for part in parts(text) for i in encoding.encode_ordinary(part)]
+    ids, at = [], 0
+    for run in re.finditer(r"[^\S\x1c-\x1f]{%d,}" % SPACE_CHARACTERS, text):
+        end = run.end() - (run.end() < len(text))
+        for part in parts(text[at : run.start()]):
+            ids += encoding.encode_ordinary(part)
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    for part in parts(text[at:]):
+        ids += encoding.encode_ordinary(part)
+    return ids
 
 
 def encode_and_decode(documents: DataFrame, ranks_file: str) -> DataFrame:

@@ -23,6 +23,7 @@ is before it.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.llm.graph import stored
-from macroseries.llm.words import PLAIN_LOWER, words
+from macroseries.llm.words import BYTE_CODES, PLAIN_LOWER, Words, byte_table, mix, powers, words
 from macroseries.session import run_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -42,10 +43,13 @@ BLOCK = 256
 FITTING = 0.9
 SEGMENT_TOKENS = 1 << 20
 SEGMENTS_PER_FILE = 16
-KNOWN_WORDS = 1_000_000
-#: Text that is encoded at a time; each distinct word of it is looked up once.
+#: Pieces of words that a process remembers.
+KNOWN_PIECES = 1_000_000
+#: Text that is encoded at a time; each distinct piece of it is looked up once.
 ENCODED_BYTES = 4 << 20
 _MISSING = np.iinfo(np.int64).min
+LOWER = byte_table(b"", True)
+LOWER[0] = 0
 
 
 def pack_blocks(values: np.ndarray) -> list[np.ndarray]:
@@ -120,11 +124,59 @@ class Segment:
         return unpack_blocks(*self.blocks, blocks).ravel()[first % BLOCK :][: last - first]
 
 
+def _byte_letters() -> dict[int, str]:
+    """How the vocabulary writes bytes: visible Latin-1 characters as themselves, the others from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+_LETTER, _DIGIT, _SIGN, _OTHER = 1, 2, 3, 4
+_KINDS = np.full(256, _OTHER, dtype=np.uint8)
+_KINDS[0x21:0x7F] = _SIGN
+_KINDS[0x30:0x3A] = _DIGIT
+_KINDS[0x61:0x7B] = _LETTER
+_KINDS[0x27] = _OTHER  # an apostrophe may belong to the letters after it
+
+
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the given spans, one span after another."""
+    total = np.cumsum(sizes)
+    return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + sizes, sizes)
+
+
+def word_pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut words where the vocabulary's split pattern does: between letters, signs and single digits.
+
+    Takes bytes with A-Z lower-cased and the bounds of words in them.  Returns
+    hash, start and end of every piece, and whether it is plain: ASCII without
+    an apostrophe, or a small Latin-1 letter.  A word with anything else stays whole.
+    """
+    kinds = _KINDS[data]
+    two = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x9F) & (data[1:] <= 0xBF) & (data[1:] != 0xB7))
+    kinds[two] = kinds[two + 1] = _LETTER
+    plain = np.diff(np.append(0, np.cumsum(kinds == _OTHER))[np.stack([start, end])], axis=0)[0] == 0
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)
+    whole = ~plain
+    cut[_spans(start[whole], (end - start)[whole])] = False
+    cut[start] = cut[end] = True
+    inside = np.zeros(len(data) + 1, dtype=np.int8)
+    inside[start] += 1
+    inside[end] -= 1
+    begin = np.flatnonzero(cut & (np.cumsum(inside) > 0))
+    stop = np.minimum(np.append(begin[1:], len(data)), end[np.searchsorted(start, begin, side="right") - 1])
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[data] * powers(len(data)), dtype=np.uint64))
+    hashes = mix((sums[stop] - sums[begin]) * powers(len(data), inverse=True)[begin])
+    return hashes, begin, stop, plain[np.searchsorted(start, begin, side="right") - 1]
+
+
 class WordTokens:
-    """Token ids by word, from the tokenizer, remembered for frequent use.
+    """Token ids of word pieces, from the tokenizer, remembered for frequent use.
 
-    White space ends every token of this kind of vocabulary, so a text's ids
-    are those of its words one after another.
+    No token crosses white space or a cut of the split pattern, so a text's ids
+    are those of its pieces one after another.  Plain pieces need none of the
+    tokenizer's clean-up and go straight to its model.
     """
 
     def __init__(self, vocabulary: str):
@@ -133,37 +185,66 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
-        self.forget()
+        self.letters, self.model = _byte_letters(), self.tokenizer.model
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.first, self.size, self.met = (np.zeros(0, dtype=np.int64) for _ in range(3))
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def learn(self, hashes: np.ndarray, texts: list[bytes], plain: np.ndarray) -> None:
+        """Encode new pieces and put them among the known ones."""
+        tokenize, letters = self.model.tokenize, self.letters
+        ids = [[t.id for t in tokenize(x.decode() if x.isascii() else x.decode("latin-1").translate(letters))] if p else None for x, p in zip(texts, plain.tolist())]
+        rest = [k for k, x in enumerate(ids) if x is None]
+        for k, found in zip(rest, self.tokenizer.encode_batch_fast([texts[k].decode() for k in rest], add_special_tokens=False)):
+            ids[k] = found.ids
+        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        at = np.searchsorted(self.hashes, hashes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
+        self.hashes, self.size, self.met = np.insert(self.hashes, at, hashes), np.insert(self.size, at, size), np.insert(self.met, at, 0)
+        self.ids = np.append(self.ids, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32))
 
     def forget(self) -> None:
-        self.number: dict[int, int] = {}
-        self.ids, self.start = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-
-    def encode(self, found) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of the words of a slice, and how many each word has."""
-        distinct, first, where = np.unique(found.hashes, return_index=True, return_inverse=True)
-        if len(self.number) + len(distinct) > KNOWN_WORDS:
+        """Keep the half that was met most often."""
+        kept = np.sort(np.argsort(-self.met, kind="stable")[: KNOWN_PIECES // 2])
+        self.ids = self.ids[_spans(self.first[kept], self.size[kept])]
+        self.hashes, self.size, self.met = self.hashes[kept], self.size[kept], self.met[kept] // 2
+        self.first = np.cumsum(self.size) - self.size
+
+    def encode(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of a slice, and how many each of its texts has."""
+        data, parts = LOWER[found.data], []
+        at, n = 0, len(found.start)
+        while at < n:  # a long text is cut into pieces part by part
+            to = max(at + 1, int(np.searchsorted(found.end, found.start[at] + ENCODED_BYTES, side="right")))
+            lo, hi = int(found.start[at]), int(found.end[to - 1])
+            parts.append((found.text[at:to], *self._encode(data[lo:hi], found.start[at:to] - lo, found.end[at:to] - lo)))
+            at = to
+        counts = np.zeros(found.last_text - found.first_text, dtype=np.int64)
+        for text, _, per_word in parts:
+            counts += np.bincount(text - found.first_text, per_word, len(counts)).astype(np.int64)
+        return np.concatenate([np.zeros(0, dtype=np.uint32), *(ids for _, ids, _ in parts)]), counts
+
+    def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words, and how many each word has."""
+        hashes, begin, stop, plain = word_pieces(data, start, end)
+        distinct, one, where = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > KNOWN_PIECES:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.number]
-        if new:
-            data = found.data.tobytes()
-            at = first[new]
-            fresh = [data[a:b].decode() for a, b in zip(found.start[at].tolist(), found.end[at].tolist())]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            for i in new:
-                self.number[keys[i]] = len(self.number)
-            self.start = np.append(self.start, self.start[-1] + np.cumsum([len(x) for x in ids]))
-            self.ids = np.append(self.ids, np.fromiter((i for x in ids for i in x), dtype=np.uint32))
-        number = np.fromiter(map(self.number.__getitem__, keys), dtype=np.int64, count=len(keys))[where]
-        size = self.start[number + 1] - self.start[number]
-        total = np.cumsum(size)
-        return self.ids[np.arange(total[-1] if len(total) else 0) + np.repeat(self.start[number] - total + size, size)], size
+        place = np.minimum(np.searchsorted(self.hashes, distinct), max(len(self.hashes) - 1, 0))
+        new = self.hashes[place] != distinct if len(self.hashes) else np.ones(len(distinct), dtype=bool)
+        if new.any():
+            text, at = data.tobytes(), one[new]
+            self.learn(distinct[new], [text[a:b] for a, b in zip(begin[at].tolist(), stop[at].tolist())], plain[at])
+            place = np.searchsorted(self.hashes, distinct)
+        self.met[place] += 1
+        number = place[where]
+        size = self.size[number]
+        return self.ids[_spans(self.first[number], size)], np.add.reduceat(size, np.searchsorted(begin, start))
 
 
 @functools.lru_cache(maxsize=1)
 def word_tokens(vocabulary: str) -> WordTokens:
-    """The tokenizer of this process, so that later tasks profit from the words of earlier ones."""
+    """The tokenizer of this process, so that later tasks profit from the pieces of earlier ones."""
     return WordTokens(vocabulary)
 
 
@@ -183,9 +264,8 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end: i
         for batch in batches:
             names = batch.column(0).fill_null(_MISSING).to_numpy()
             for found in words(batch.column(1), PLAIN_LOWER, ENCODED_BYTES):
-                ids, per_word = tokens.encode(found)
-                ends = np.append(0, np.cumsum(per_word))[found.bounds()]
-                held.append((names[found.first_text : found.last_text], np.diff(ends) + 1, np.insert(ids, ends[1:], end)))
+                ids, per_text = tokens.encode(found)
+                held.append((names[found.first_text : found.last_text], per_text + 1, np.insert(ids, np.cumsum(per_text), end)))
                 size += len(ids)
                 if size >= SEGMENT_TOKENS:
                     yield full()

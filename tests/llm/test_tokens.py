@@ -35,6 +35,27 @@ def test_token_files_equal_the_tokenizer(spark, tmp_path, monkeypatch):
     assert got == want
 
 
+def test_pieces_equal_whole_texts(monkeypatch):
+    """Words of every mixture of kinds, met again after most pieces were forgotten."""
+    import random
+
+    import pyarrow as pa
+
+    from macroseries.llm.words import PLAIN_LOWER, words
+
+    monkeypatch.setattr(tokenfiles, "KNOWN_PIECES", 300)
+    monkeypatch.setattr(tokenfiles, "ENCODED_BYTES", 2000)
+    rng = random.Random(5)
+    kinds = ["ab", "the", "Q", "é", "ß", "É", "÷", "×", "12", "7", "'s", "'", "'ll", "*", "%%%", ".", "<", "中", "e\u0301", "\u0301", "\0", "\x7f", "\xa0", "ÿ", "ñ"]
+    texts = ["".join(rng.choice(kinds) + rng.choice(["", "", "", " ", "\n"]) for _ in range(rng.choice([0, 1, 9, 4000]))) for _ in range(60)]
+    tokens = tokenfiles.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.VOCABULARY_FILE))
+    for _ in range(2):
+        got = [tokens.encode(found) for found in words(pa.array(texts), PLAIN_LOWER, 5000)]
+        want = [x.ids for x in tokens.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        assert np.concatenate([n for _, n in got]).tolist() == [len(x) for x in want]
+        assert np.concatenate([ids for ids, _ in got]).tolist() == [i for x in want for i in x]
+
+
 def test_token_files_odd_rows(spark, tmp_path):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.VOCABULARY_FILE)
     df = spark.createDataFrame([(2, "b"), (None, "a"), (2, "b"), (1, None)], "doc_id long, text string")
@@ -75,3 +96,14 @@ def test_long_texts_are_cut_safely():
             cut = list(bytebpe.parts(text, size))
             assert "".join(cut) == text
             assert [i for p in cut for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
+
+
+def test_long_white_space_is_one_piece(monkeypatch):
+    encoding = bytebpe.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], bytebpe.RANKS_FILE))
+    for space in (" " * 2_000_000, "\n" * 1_500_000, " \t\n\u3000" * 400_000):
+        text = "a" + space + "b " + space
+        assert encoding.decode_bytes(bytebpe.encode(encoding, text)) == text.encode()
+    monkeypatch.setattr(bytebpe, "PART_CHARACTERS", 9)
+    monkeypatch.setattr(bytebpe, "SPACE_CHARACTERS", 2)
+    for text in [*TRICKY, "".join(TRICKY) * 3, "x  \n y", "  \n", "   'll\t\t\t9   ", "a  \x1c  b\x85\x85\xa0c" * 3]:
+        assert bytebpe.encode(encoding, text) == encoding.encode_ordinary(text)
