@@ -8,8 +8,10 @@ vintages, which avoids looking ahead.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -215,3 +217,63 @@ def recessions(history: DataFrame, catalog: DataFrame) -> DataFrame:
     during = F.col("_quarter") >= F.col("first_quarter")
     change = F.min(F.when(during, F.col("_low"))) / F.max_by("_close", F.when(~during, F.col("_quarter"))) - 1
     return joined.groupBy("region", "first_quarter", "last_quarter", "n_quarters", "gdp_change").agg(change.alias("market_change"))
+
+
+def standing_versions(history: DataFrame) -> DataFrame:
+    """series_id, date, day and value: from which day on each version of an observation stands.
+
+    Of several rows with one vintage the last loaded, then the largest counts.  A
+    version of NULL, NaN or 0.0 withdraws the value: its ``value`` is NULL.
+    """
+    known = history.where("date is not null and vintage_date is not null")
+    last = known.groupBy("series_id", "date", F.col("vintage_date").alias("day")).agg(F.max(F.struct("loaded_at", "value")).alias("_l"))
+    return last.select("series_id", "date", "day", F.when(~is_missing(F.col("_l.value")), F.col("_l.value")).alias("value"))
+
+
+def ratio_vintages(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The market-to-GDP ratio of every market date as it stood at any time.
+
+    A market date goes with the GDP of its quarter.  The versions of both are laid
+    on one time line per date, where each day takes the last version of either,
+    so versions never meet in pairs.  Columns: region, date, known_from, known_to
+    (NULL if it still stands), market_value, gdp_value and ratio.
+    """
+    chosen = region_series(catalog, (MARKET_KIND, GDP_KIND))
+    versions = standing_versions(history.join(chosen, "series_id", "left_semi")).join(chosen, "series_id")
+    version = F.struct("value")
+    market = versions.where(F.col("kind") == MARKET_KIND).select("region", "date", "day", version.alias("m"))
+    gdp = versions.where((F.col("kind") == GDP_KIND) & (F.col("date") == F.trunc("date", "quarter"))).select(
+        "region", F.col("date").alias("_quarter"), "day", version.alias("g"))
+    dates = market.select("region", "date", F.trunc("date", "quarter").alias("_quarter")).distinct()
+    changes = market.unionByName(dates.join(gdp, ["region", "_quarter"]).drop("_quarter"), allowMissingColumns=True)
+    changes = changes.groupBy("region", "date", "day").agg(F.max("m").alias("m"), F.max("g").alias("g"))
+
+    line = Window.partitionBy("region", "date").orderBy("day")
+    both = F.struct(F.last("m", True).over(line)["value"].alias("market"), F.last("g", True).over(line)["value"].alias("gdp"))
+    stands = changes.select("region", "date", "day", both.alias("s")).withColumn("s", F.when(F.expr("s.market is not null and s.gdp is not null"), F.col("s")))
+    runs = stands.withColumn("_before", F.lag("s").over(line)).where(~F.col("s").eqNullSafe(F.col("_before")))
+    runs = runs.withColumn("known_to", F.date_sub(F.lead("day").over(line), 1)).where("s is not null")
+    return runs.select("region", "date", F.col("day").alias("known_from"), "known_to", F.col("s.market").alias("market_value"),
+                       F.col("s.gdp").alias("gdp_value"), (F.col("s.market") / F.col("s.gdp")).alias("ratio"))
+
+
+def valuation(market_knots: DataFrame, gdp_history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How dear the market is on each day, against all earlier days.
+
+    The ratio uses the GDP known on that day, and it is ranked among earlier days
+    only, so later data never change a row.  A region has one row per market day,
+    which bounds what one task ranks.  Columns: region, date, ratio, n_before
+    (earlier days), n_below (those with a smaller ratio) and percentile.
+    """
+    chosen = region_series(catalog, (MARKET_KIND, GDP_KIND))
+    ratios = point_in_time_ratio(market_knots, gdp_history, catalog.join(chosen, "series_id", "left_semi")).select("region", "date", "ratio")
+
+    def rank(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, seen, below = rows.sort_values("date"), [], []
+        for ratio in rows["ratio"].tolist():
+            below.append(bisect_left(seen, ratio))
+            insort(seen, ratio)
+        return rows.assign(n_before=range(len(rows)), n_below=below)
+
+    ranked = ratios.groupBy("region").applyInPandas(rank, "region string, date date, ratio double, n_before long, n_below long")
+    return ranked.withColumn("percentile", F.try_divide(100.0 * F.col("n_below"), F.col("n_before")))

@@ -13,6 +13,7 @@ from macroseries.operators import calendar as cal
 from macroseries.operators import forecast as fc
 from macroseries.operators import interpolate as ip
 from macroseries.operators.current import current_values, knots
+from macroseries.operators.trends import trend_runs
 from macroseries.plans.history import CURRENT_SQL
 from macroseries.plans.tables import write_parquet
 from macroseries.session import run_folder
@@ -257,3 +258,8 @@ def series_forecast_job(spark: SparkSession, data_dir: str, horizon: int = 30) -
     catalog = _catalog(spark, data_dir).where(F.col("active")).select("series_id")
     k = knots(_history(spark, data_dir).join(catalog, "series_id", "left_semi"))
     return write_forecasts(fc.forecast_trend(k, horizon), run_folder(spark, "forecasts"))
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of months in which each series kept one trend, with its line in the first and last month."""
+    return trend_runs(_knots(spark, data_dir))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from macroseries.operators import forecast as fc
 from macroseries.operators import indicators as ind
 from macroseries.operators.current import knots
+from macroseries.operators.formulas import formula_values
+from macroseries.operators.quarters import daily_with_quarter_means
 from macroseries.plans.history import CURRENT_SQL
 from macroseries.plans.tables import write_parquet
 from macroseries.session import run_folder, shared_dir
@@ -120,6 +122,54 @@ SELECT region, d0, d1, CAST(date_diff('month', d0, d1) / 3 + 1 AS INTEGER), fina
 FROM r WHERE d1 > d0"""
 
 
+#: Indicators that are defined by a formula over the catalog's kinds of series.
+FORMULAS = {
+    "real_yield": "bond_yield - pc1(price_index)",
+    "misery": "unemployment + pc1(price_index)",
+    "policy_gap": "policy_rate - (1 + 1.5 * pc1(price_index))",
+    "market_lead": "pc1(equity_index) - pc1(gdp)",
+}
+_PIVOT = ", ".join(f"max(v) FILTER (WHERE kind = '{kind}') AS {kind}" for kind in ind.PANEL_KINDS)
+FORMULA_SERIES_SQL = f"""
+WITH {CURRENT_SQL}, {_CHOSEN},
+p AS (SELECT unit, region, period, {_PIVOT} FROM (
+        SELECT unit, region, kind, CAST(date_trunc(unit, date) AS DATE) AS period, avg(value) AS v
+        FROM k, (VALUES ('month'), ('quarter')) u(unit) GROUP BY ALL) GROUP BY ALL),
+c AS (SELECT p.*, 100 * (p.price_index / b.price_index - 1) AS inflation,
+             100 * (p.equity_index / b.equity_index - 1) - 100 * (p.gdp / b.gdp - 1) AS lead
+      FROM p LEFT JOIN p b ON p.unit = b.unit AND p.region = b.region AND p.period = b.period + INTERVAL 12 MONTH),
+f AS (SELECT 'real_yield' AS name, region, period, bond_yield - inflation AS value FROM c WHERE unit = 'month'
+      UNION ALL SELECT 'misery', region, period, unemployment + inflation FROM c WHERE unit = 'month'
+      UNION ALL SELECT 'policy_gap', region, period, policy_rate - (1 + 1.5 * inflation) FROM c WHERE unit = 'month'
+      UNION ALL SELECT 'market_lead', region, period, lead FROM c WHERE unit = 'quarter')
+SELECT * FROM f WHERE value IS NOT NULL"""
+INDICATOR_VINTAGES_SQL = """
+WITH chosen AS (SELECT region, kind, min(series_id) AS series_id FROM series_catalog GROUP BY 1, 2),
+v AS (SELECT c.region, c.kind, o.date, o.vintage_date AS a, o.value FROM observations o JOIN chosen c ON o.series_id = c.series_id
+      WHERE o.date IS NOT NULL AND o.vintage_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY o.series_id, o.date, o.vintage_date
+                                 ORDER BY o.loaded_at DESC NULLS LAST, o.value DESC NULLS LAST) = 1),
+i AS (SELECT *, coalesce(lead(a) OVER (PARTITION BY region, kind, date ORDER BY a) - 1, DATE '9999-01-01') AS b FROM v),
+s AS (SELECT * FROM i WHERE value IS NOT NULL AND NOT isnan(value) AND value <> 0),
+o AS (SELECT m.region, m.date, greatest(m.a, g.a) AS a, least(m.b, g.b) AS b, m.value AS mv, g.value AS gv
+      FROM s m JOIN s g ON m.region = g.region AND g.date = CAST(date_trunc('quarter', m.date) AS DATE) AND m.a <= g.b AND g.a <= m.b
+      WHERE m.kind = 'equity_index' AND g.kind = 'gdp'),
+n AS (SELECT *, coalesce(lag({'b': b + 1, 'm': mv, 'g': gv}) OVER w <> {'b': a, 'm': mv, 'g': gv}, true) AS new
+      FROM o WINDOW w AS (PARTITION BY region, date ORDER BY a)),
+r AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY region, date ORDER BY a) AS run FROM n)
+SELECT region, date, min(a), nullif(max(b), DATE '9999-01-01'), mv, gv, mv / gv FROM r GROUP BY region, date, run, mv, gv"""
+MARKET_VALUATION_SQL = f"""
+WITH {CURRENT_SQL}, {_CHOSEN},
+g AS (SELECT c.region, o.vintage_date, (o.date, o.vintage_date, o.loaded_at, o.value) AS best, o.value
+      FROM observations o JOIN chosen c ON o.series_id = c.series_id
+      WHERE c.kind = 'gdp' AND o.date IS NOT NULL AND o.value IS NOT NULL AND NOT isnan(o.value) AND o.value <> 0),
+r AS (SELECT k.region, k.date, any_value(k.value) / arg_max(g.value, g.best) AS ratio
+      FROM k JOIN g ON k.region = g.region AND g.vintage_date <= k.date WHERE k.kind = 'equity_index' GROUP BY 1, 2),
+n AS (SELECT a.region, a.date, a.ratio, count(b.date) AS n, count(*) FILTER (WHERE b.ratio < a.ratio) AS below
+      FROM r a LEFT JOIN r b ON a.region = b.region AND b.date < a.date GROUP BY 1, 2, 3)
+SELECT region, date, ratio, n, below, 100.0 * below / nullif(n, 0) FROM n"""
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
 
@@ -222,3 +272,31 @@ def region_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def recession_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's recessions, with how far GDP and the market fell."""
     return ind.recessions(_history(spark, data_dir), _catalog(spark, data_dir))
+
+
+def formula_series(spark: SparkSession, data_dir: str, formulas: dict[str, str] = FORMULAS) -> DataFrame:
+    """Indicators defined by formulas over kinds of series, by region and month or quarter."""
+    return formula_values(_history(spark, data_dir), _catalog(spark, data_dir), formulas)
+
+
+def gdp_daily_quarter_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every GDP series as daily values whose mean over each quarter is the published figure."""
+    history, _ = _kinds_history(spark, data_dir, (ind.GDP_KIND,))
+    return daily_with_quarter_means(knots(history))
+
+
+def indicator_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market-to-GDP ratio as it stood on any past day, written as a table of valid-time ranges."""
+    versions = ind.ratio_vintages(_history(spark, data_dir), _catalog(spark, data_dir))
+    folder = run_folder(spark, "ratio_vintages")
+    write_parquet(versions, folder, sort_within=("region", "date", "known_from"))
+    return spark.read.schema(versions.schema).parquet(folder)
+
+
+def market_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day how dear the market was compared with all that was known before, written as a table."""
+    catalog, history, paired_knots = _paired_inputs(spark, data_dir)
+    ranked = ind.valuation(paired_knots, history, catalog)
+    folder = run_folder(spark, "market_valuation")
+    write_parquet(ranked, folder, sort_within=("region", "date"))
+    return spark.read.schema(ranked.schema).parquet(folder)
