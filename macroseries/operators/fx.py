@@ -8,9 +8,14 @@ have a fan-out bounded by the currency count, never by the data volume.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A round trip gains if it multiplies the money by more than this.
+NO_GAIN = 1.000000001
+
 
 def pair_list(pairs: DataFrame) -> DataFrame:
     """One row per listed (base, quote): lists split on runs of white space,
@@ -93,3 +98,45 @@ def rate_series(latest: DataFrame) -> DataFrame:
             .agg(F.avg("rate").alias("value"), F.count(F.lit(1)).alias("n_providers"))
             .select(F.concat("base", "quote").alias("series_id"), F.col("last_update").alias("date"),
                     "value", "n_providers"))
+
+
+def gaining_trip(rates: np.ndarray) -> list[int] | None:
+    """The shortest round trip that gains, or None.
+
+    ``rates`` holds what one unit of the row's currency buys of the column's (0
+    if it can't be changed).  The best way between all currencies is relaxed one
+    step at a time.  The first trip found in this way passes no currency twice,
+    as otherwise a part of it would have gained before.
+    """
+    n, best, ways = len(rates), rates, []
+    for _ in range(n - 1):
+        longer = best[:, :, None] * rates
+        ways.append(longer.argmax(axis=1))
+        best = longer.max(axis=1)
+        for start in np.flatnonzero(best.diagonal() > NO_GAIN).tolist():
+            path = [start]
+            for way in reversed(ways):
+                path.append(int(way[start, path[-1]]))
+            if len(set(path)) == len(path):
+                return [start, *path[:0:-1], start]
+    return None
+
+
+def gaining_trips(latest: DataFrame) -> DataFrame:
+    """Days on which a provider's rates let a round trip of any length gain.
+
+    Takes one rate per (provider, base, quote, last_update); a day holds at most
+    one for each listed pair.  Columns: provider, last_update, path (codes, the
+    first one again at the end) and product.
+    """
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, where = np.unique(np.concatenate([rows["base"], rows["quote"]]), return_inverse=True)
+        rates = np.zeros((len(codes), len(codes)))
+        rates[where[: len(rows)], where[len(rows) :]] = rows["rate"]
+        trip = gaining_trip(rates)
+        found = [] if trip is None else [(rows["provider"].iloc[0], rows["last_update"].iloc[0], [codes[k] for k in trip], float(rates[trip[:-1], trip[1:]].prod()))]
+        return pd.DataFrame(found, columns=["provider", "last_update", "path", "product"])
+
+    usable = latest.where("rate > 0 and not isnan(rate)").select("provider", "base", "quote", "last_update", "rate")
+    return usable.groupBy("provider", "last_update").applyInPandas(search, "provider string, last_update date, path array<string>, product double")

@@ -13,6 +13,7 @@ from macroseries.operators import calendar as cal
 from macroseries.operators import forecast as fc
 from macroseries.operators import interpolate as ip
 from macroseries.operators.current import current_values, knots
+from macroseries.operators.seasons import seasonally_adjusted
 from macroseries.operators.trends import trend_runs
 from macroseries.plans.history import CURRENT_SQL
 from macroseries.plans.tables import write_parquet
@@ -263,3 +264,8 @@ def series_forecast_job(spark: SparkSession, data_dir: str, horizon: int = 30) -
 def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of months in which each series kept one trend, with its line in the first and last month."""
     return trend_runs(_knots(spark, data_dir))
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and quarterly series without their yearly pattern."""
+    return seasonally_adjusted(_knots(spark, data_dir), _catalog(spark, data_dir))

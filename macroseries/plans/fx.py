@@ -113,3 +113,8 @@ def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily observation series per currency pair, averaging providers."""
     return fx.rate_series(_latest(spark, data_dir))
+
+
+def fx_gaining_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which changing money round in a circle at one provider's rates would gain."""
+    return fx.gaining_trips(fx.latest_rates(read_table(spark, data_dir, "fx_rates"), read_table(spark, data_dir, "fx_pairs")))
