@@ -7,15 +7,22 @@ of the second, so HALVES * HALVES tables need only ``2 * HALVES * HALF_ROWS``
 minimum hashes.  With the values below, two documents at the threshold of 0.85
 share a table key with a probability of 0.9999.
 
-Documents that share table keys form families.  Within a family every pair is
-compared on the full sets, in blocks of bounded size, so no link depends on
-which member of a bucket was looked at first; a block reports only what it
-takes to connect its documents, not its pairs.
+Documents that share a table key and agree in half of their minimum hashes
+belong to one family.  Each document of a table's bucket is held against the
+bucket's first one.  Those close to it need no further look, as whatever is
+similar to them is likely alike to the first one too; only the others are
+compared among each other.  So a bucket of copies costs its size, not the
+square of it, and documents that share a few common phrases do not grow
+together into one family.
+
+Within a family every pair is compared on the full sets, in blocks of bounded
+size; a block reports only what it takes to connect its documents, not its
+pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +37,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 HALVES = 8
 HALF_ROWS = 2
-#: Of the 32 minimum hashes, how many must agree before two documents belong to a family (a similarity of about 0.2).
-FAMILY_MATCHES = 10
+#: Of the 32 minimum hashes, how many must agree before two documents belong to a family (a similarity of about 0.5).
+FAMILY_MATCHES = 16
+#: From so many on (a similarity of about 0.8), documents similar to one of the two are in the other's family as well.
+CLOSE_MATCHES = 26
 BLOCK_DOCUMENTS = 400
 _SEEDS = mix(np.arange(1, 2 * HALVES * HALF_ROWS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)) | np.uint64(1)
 
@@ -95,8 +104,22 @@ def table_keys() -> F.Column:
     return F.flatten(F.transform(halves[0], lambda x: F.transform(halves[1], lambda y: F.xxhash64(x, y))))
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that it is connected with by links inside the list."""
+def first_connected(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first one that it is connected with."""
+    n = len(near)
+    np.fill_diagonal(near, True)
+    label = np.arange(n)
+    while True:
+        lower = np.where(near, label, n).min(axis=1)
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def similar_sets(packed: list[bytes], percent: int) -> np.ndarray:
+    """Which of the packed sets share at least ``percent`` per cent of their union."""
+    sets = [unpack(s) for s in packed]
     n, sizes = len(sets), np.array([len(x) for x in sets], dtype=np.int64)
     _, where, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[where]
@@ -111,44 +134,74 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         held = np.zeros((n, min(4096, int(column[b - 1]) + 1 - at)), dtype=np.float32)
         held[row[a:b], column[a:b] - at] = 1
         both += held @ held.T
-    near = 100 * both >= percent * (sizes[:, None] + sizes - both)
-    np.fill_diagonal(near, True)
-    label = np.arange(n)
-    while True:
-        lower = np.where(near, label, n).min(axis=1)
-        lower = lower[lower]
-        if (lower == label).all():
-            return label
-        label = lower
+    return 100 * both >= percent * (sizes[:, None] + sizes - both)
+
 
+def alike_signatures(signatures: list[list[int]]) -> np.ndarray:
+    """Which of the signatures belong to one family."""
+    signed = np.array(signatures, dtype=np.int32)
+    matches = np.zeros((len(signed), len(signed)), dtype=np.uint8)
+    for column in signed.T:
+        matches += column[:, None] == column
+    return matches >= FAMILY_MATCHES
 
-def family_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the similar sets of each block of a family.
 
-    ``members`` has ``unit`` (string), ``code`` and ``shingles`` (packed).
+def in_blocks(members: DataFrame, group: str, *keep: str) -> DataFrame:
+    """Units of bounded size in which any two members of a group (``code``) meet: ``unit`` and ``keep``."""
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks")).where("blocks > 0")
+    block = F.pmod(F.xxhash64("code"), F.col("blocks")).cast("int")
+    pairs = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(
+        F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")), lambda k: F.concat_ws(" ", F.least(k, F.col("block")), F.greatest(k, F.col("block")))))
+    placed = members.join(sizes, group).withColumn("block", block)
+    return placed.select(F.transform(pairs, lambda p: F.concat_ws(" ", group, p)).alias("units"), *keep)
+
+
+def connecting_links(members: DataFrame, near: Callable[[list], np.ndarray]) -> DataFrame:
+    """Links (``a``, ``b``) that connect what is near in each unit.
+
+    ``members`` has ``unit`` (string), ``code`` and what ``near`` compares.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, codes, sets = None, [], []
+        unit, codes, items = None, [], []
 
         def links() -> Iterator[pa.RecordBatch]:
-            if len(sets) > 1:
-                first = linked(sets, percent)
-                a, b = np.array(codes), np.array(codes)[first]
+            if len(items) > 1:
+                a = np.array(codes)
+                b = a[first_connected(near(items))]
                 yield pa.RecordBatch.from_arrays([pa.array(a[a != b], pa.int64()), pa.array(b[a != b], pa.int64())], ["a", "b"])
 
         for batch in batches:
             for u, c, s in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 if u != unit:
                     yield from links()
-                    unit, codes, sets = u, [], []
+                    unit, codes, items = u, [], []
                 codes.append(c)
-                sets.append(unpack(s))
+                items.append(s)
         yield from links()
 
     return members.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
 
 
+def family_edges(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """Links that connect the sets of each family; ``sets`` has ``code`` and ``signature``."""
+    keys = sets.select("code", F.explode(table_keys()).alias("key"))
+    centres = keys.groupBy("key").agg(F.min("code").alias("centre"), F.max("code").alias("other")).where("centre <> other")
+    shared = keys.join(centres.select("key", "centre"), "key").where("code <> centre")
+    met = stored(spark, shared.groupBy("code", "centre").agg(F.collect_list("key").alias("keys")), "met")
+    signed = sets.select("code", "signature")
+    agree = F.size(F.filter(F.zip_with("signature", "theirs", lambda x, y: x == y), lambda x: x))
+    held = met.join(signed, "code").join(signed.toDF("centre", "theirs"), "centre").withColumn("matches", agree)
+    apart = lambda c: F.when(F.col("matches") < CLOSE_MATCHES, F.col(c)).alias(c)
+    held = stored(spark, held.select("code", "centre", "matches", apart("keys"), apart("signature")), "held")
+
+    others = held.select("code", "signature", F.explode("keys").alias("key"))
+    several = others.groupBy("key").count().where("count > 1").select("key")
+    units = in_blocks(others.join(several, "key"), "key", "code", "signature")
+    among = connecting_links(units.select(F.explode("units").alias("unit"), "code", "signature"), alike_signatures)
+    return held.where(F.col("matches") >= FAMILY_MATCHES).select(F.col("code").alias("a"), F.col("centre").alias("b")).unionAll(among)
+
+
 def text_hash() -> F.Column:
     """Tells texts under one id apart."""
     return F.xxhash64(F.col("text").cast("string"))
@@ -169,20 +222,9 @@ def grouped_documents(spark: SparkSession, documents: DataFrame, percent: int =
     docs = stored(spark, sketches(documents, width), "sketches")
     sets = docs.where("code is not null and doc_id is not null").groupBy("code").agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("one")).select("code", "one.*")
 
-    keys = sets.select("code", F.explode(table_keys()).alias("key"))
-    centres = keys.groupBy("key").agg(F.min("code").alias("centre"), F.max("code").alias("other")).where("centre <> other")
-    met = keys.join(centres.select("key", "centre"), "key").where("code <> centre").select("code", "centre").distinct()
-    signed = sets.select("code", "signature")
-    agree = F.size(F.filter(F.zip_with("signature", "theirs", lambda x, y: x == y), lambda x: x))
-    alike = met.join(signed, "code").join(signed.toDF("centre", "theirs"), "centre").where(agree >= FAMILY_MATCHES)
-    families = components(spark, alike.select(F.col("code").alias("a"), F.col("centre").alias("b")))
+    families = components(spark, family_edges(spark, sets))
     families = families.unionAll(families.select(F.col("root").alias("node"), "root").distinct())
-
-    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")), lambda k: F.concat_ws(" ", F.least(k, F.col("block")), F.greatest(k, F.col("block")))))
-    placed = families.join(sizes, "root").withColumn("block", block).select("node", F.transform(pairs, lambda p: F.concat_ws(" ", "root", p)).alias("units"))
+    placed = in_blocks(families.withColumnRenamed("node", "code"), "root", "code")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,10 +232,10 @@ def grouped_documents(spark: SparkSession, documents: DataFrame, percent: int =
                 packed = [pack(x) if len(x) and set_code(x) == c else None for x, c in zip(shingle_sets(found, width), batch.column(1).slice(found.first_text).to_pylist())]
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(found.first_text, len(packed)), batch.column(2).slice(found.first_text, len(packed)), pa.array(packed, pa.binary())], ["code", "units", "shingles"])
 
-    wanted = placed.join(sets.select(F.col("code").alias("node"), "doc_id", "text_hash"), "node")
-    texts = documents.join(wanted, ["doc_id", "text_hash"]).select("text", F.col("node").alias("code"), "units")
+    wanted = placed.join(sets.select("code", "doc_id", "text_hash"), "code")
+    texts = documents.join(wanted, ["doc_id", "text_hash"]).select("text", "code", "units")
     members = texts.mapInArrow(sets_of, "code long, units array<string>, shingles binary").where("shingles is not null")
-    links = family_links(members.select(F.explode("units").alias("unit"), "code", "shingles"), percent)
+    links = connecting_links(members.select(F.explode("units").alias("unit"), "code", "shingles"), lambda packed: similar_sets(packed, percent))
 
     roots = components(spark, links)
     named = sets.select("code", "doc_id", "text_hash").join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))

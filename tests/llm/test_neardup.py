@@ -6,7 +6,8 @@ import numpy as np
 from oracles import SCHEMA, lower_ascii, made_up_documents, plain_words
 
 from macroseries.llm.graph import components
-from macroseries.llm.neardup import linked, near_duplicate_groups, near_duplicates
+from macroseries.llm.exchange import pack
+from macroseries.llm.neardup import family_edges, first_connected, near_duplicate_groups, near_duplicates, similar_sets, sketches, text_hash
 
 
 def expected(rows, percent=85):
@@ -71,4 +72,16 @@ def test_components_of_a_long_chain(spark):
 
 def test_linked_counts_whole_sets():
     sets = [np.arange(100, dtype=np.uint64), np.arange(8, 100, dtype=np.uint64), np.arange(50, dtype=np.uint64)]
-    assert linked(sets, 85).tolist() == [0, 0, 2]
+    assert first_connected(similar_sets([pack(s) for s in sets], 85)).tolist() == [0, 0, 2]
+
+
+def test_common_phrases_do_not_make_a_family(spark):
+    """Texts of 40 phrases out of 400: any two share some, copies with a change share nearly all."""
+    rng = np.random.default_rng(6)
+    phrase = lambda k: " ".join(f"w{k}x{i}" for i in range(6))
+    texts = [[phrase(k) for k in rng.choice(400, 40, replace=False)] for _ in range(2500)]
+    texts += [[*t[:-1], "a new end"] for t in texts[:50]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    sets = sketches(docs.withColumn("text_hash", text_hash())).select("code", "signature").checkpoint()
+    edges = family_edges(spark, sets).collect()
+    assert 50 <= len({frozenset((e.a, e.b)) for e in edges}) <= 60
