@@ -11,16 +11,21 @@ suffix positions; overlapping matches merge into spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.llm.columns import with_new_column
+from macroseries.llm.graph import stored
 from macroseries.llm.words import ALNUM_LOWER, words
 
 PHRASE_WORDS = 10
-#: The phrases go to every task, so the benchmark must stay below this many bytes of text.
-MOST_BENCHMARK_BYTES = 64 << 20
+#: The phrases go to every task; a benchmark with more bytes of text is gone through in parts of about this size.
+PART_BYTES = 64 << 20
 SAMPLE_EVERY = 16
 
 
@@ -157,33 +162,44 @@ class Phrases:
         return source[index.locate(rows)], phrase
 
 
-def with_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int = PHRASE_WORDS) -> DataFrame:
+def with_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int = PHRASE_WORDS, column: str = "found") -> DataFrame:
     """Mark and remove the words of documents that repeat a benchmark phrase.
 
     ``documents`` has ``text``, ``benchmark`` ``item_id`` and ``text``.  Words
     are runs of letters, digits and non-ASCII characters, A-Z in lower case.
-    Adds to every row ``found``, a struct of ``n_words``, ``n_hit`` (words
-    inside a phrase), ``items`` (sorted ids of the items whose phrases occur)
-    and ``clean`` (the text without the hit words and what lies between them;
-    null stays null).  Texts without words, in either table, match nothing.  A
-    benchmark of more than 64 MB of text is refused; pass it in parts.
+    Adds to every row ``column``, a struct of ``n_words``, ``n_hit`` (words
+    inside a phrase), ``items`` (sorted ids of the items whose phrases occur),
+    ``clean`` (the text without the hit words and what lies between them; null
+    stays null) and ``hits`` (first word and end of each hit span).  Texts
+    without words, in either table, match nothing.  ``documents`` must not have
+    a column of that name.  A large benchmark takes several passes over the
+    documents, which are written to the shared folder in between.
     """
+    spark = documents.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; pass it in parts of at most {MOST_BENCHMARK_BYTES}")
-    table = items.toArrow()
-    phrases = documents.sparkSession.sparkContext.broadcast(Phrases(table.column(0).to_pylist(), table.column(1), width))
+    parts = max(1, -(-size // PART_BYTES))
+    result = "n_words long, n_hit long, items array<string>, clean string, hits array<int>"
+
+    def search(phrases: Broadcast) -> Callable[..., Column]:
+        @F.arrow_udf(result)
+        def passages(texts: pa.Array, hits: pa.Array, found: pa.Array) -> pa.Array:
+            return search_shard(phrases.value, texts, hits, found)
 
-    @F.arrow_udf("n_words long, n_hit long, items array<string>, clean string")
-    def passages(texts: pa.Array) -> pa.Array:
-        return search_shard(phrases.value, texts)
+        return passages
 
-    return documents.withColumn("found", passages(F.col("text").cast("string")))
+    documents = with_new_column(documents, column, F.lit(None).cast(f"struct<{', '.join(f.replace(' ', ':', 1) for f in result.split(', '))}>"))
+    for part in range(parts):
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        phrases = spark.sparkContext.broadcast(Phrases(table.column(0).to_pylist(), table.column(1), width))
+        documents = documents.withColumn(column, search(phrases)(F.col("text").cast("string"), f"{column}.hits", f"{column}.items"))
+        if part + 1 < parts:
+            documents = stored(spark, documents, "passages")
+    return documents
 
 
-def search_shard(known: Phrases, texts: pa.Array) -> pa.StructArray:
-    """Index one shard of texts and look up all phrases in it."""
+def search_shard(known: Phrases, texts: pa.Array, hits: pa.Array, found_items: pa.Array) -> pa.StructArray:
+    """Index one shard of texts, look up all phrases in it and add what was found to earlier hits and items."""
     symbols, text = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for found in words(texts, ALNUM_LOWER):
         symbols.append(known.symbols(found.hashes))
@@ -194,27 +210,33 @@ def search_shard(known: Phrases, texts: pa.Array) -> pa.StructArray:
     steps = np.zeros(len(text) + 1, dtype=np.int64)
     np.add.at(steps, start, 1)
     np.add.at(steps, start + known.sizes[phrase], -1)
+    before = {k: hits[k].as_py() for k in np.flatnonzero(hits.is_valid().to_numpy(zero_copy_only=False)).tolist()}
+    for k, spans in before.items():
+        np.add.at(steps, bounds[k] + np.array(spans[::2], dtype=np.int64), 1)
+        np.add.at(steps, bounds[k] + np.array(spans[1::2], dtype=np.int64), -1)
     hit = np.append(0, np.cumsum(np.cumsum(steps[:-1]) > 0))
     n_hit = hit[bounds[1:]] - hit[bounds[:-1]]
-    items, clean = [[]] * len(texts), texts
+    items, spans, clean = [[]] * len(texts), [None] * len(texts), texts
     if n_hit.any():
         clean = texts.to_pylist()
         seen = np.unique(np.stack([text[start], phrase]), axis=1)
         edges = np.searchsorted(seen[0], np.arange(len(texts) + 1))
-        for k in np.flatnonzero(n_hit):
+        for k in np.flatnonzero(n_hit).tolist():
             own = {i for p in seen[1][edges[k] : edges[k + 1]] for i in known.item[known.of_phrase[p] : known.of_phrase[p + 1]].tolist()}
-            items[k] = sorted({known.item_ids[i] for i in own if known.item_ids[i] is not None})
-            clean[k] = _without(texts.slice(k, 1), np.diff(hit[bounds[k] : bounds[k + 1] + 1]).astype(bool))
+            items[k] = sorted({known.item_ids[i] for i in own if known.item_ids[i] is not None} | set(found_items[k].as_py() or () if k in before else ()))
+            inside = np.diff(hit[bounds[k] : bounds[k + 1] + 1], prepend=hit[bounds[k]], append=hit[bounds[k + 1]])
+            spans[k] = np.flatnonzero(np.diff(inside)).tolist()
+            clean[k] = _without(texts.slice(k, 1), spans[k])
         clean = pa.array(clean, pa.string())
-    return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(n_hit), pa.array(items, pa.list_(pa.string())), clean], ["n_words", "n_hit", "items", "clean"])
+    columns = [pa.array(np.diff(bounds)), pa.array(n_hit), pa.array(items, pa.list_(pa.string())), clean, pa.array(spans, pa.list_(pa.int32()))]
+    return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "items", "clean", "hits"])
 
 
-def _without(text: pa.Array, hit: np.ndarray) -> str:
+def _without(text: pa.Array, spans: list[int]) -> str:
     """A text without its spans of hit words."""
     found = next(words(text, ALNUM_LOWER))
-    edges = np.diff(np.concatenate([[0], hit, [0]]).astype(np.int8))
     data, at, left = found.data.tobytes(), 0, []
-    for a, b in zip(found.start[np.flatnonzero(edges == 1)], found.end[np.flatnonzero(edges == -1) - 1]):
+    for a, b in zip(found.start[spans[::2]], found.end[np.array(spans[1::2]) - 1]):
         left.append(data[at:a])
         at = b
     return b"".join([*left, data[at:]]).decode()

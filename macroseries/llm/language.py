@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.llm.columns import with_new_column
 from macroseries.llm.words import ALNUM_LOWER, Words, words
 
 UNKNOWN = "und"
@@ -202,8 +203,8 @@ def learn_languages(documents: DataFrame) -> Model:
     return learn([r[0] for r in rows], [r[1] for r in rows])
 
 
-def with_language(documents: DataFrame, model: Model) -> DataFrame:
-    """Add ``language`` (a struct of ``lang`` and ``score``) to every row of a frame with ``text``.
+def with_language(documents: DataFrame, model: Model, column: str = "language") -> DataFrame:
+    """Add ``column`` (a struct of ``lang`` and ``score``) to every row of a frame with ``text``, which must not have one of that name.
 
     A null text or one without a letter has the language ``und`` and the score
     0, and so has every text if the model has seen no labelled one.
@@ -215,7 +216,7 @@ def with_language(documents: DataFrame, model: Model) -> DataFrame:
         return predict(shared.value, texts)
 
     language = language.asNondeterministic()  # else Spark runs it once more for a filter on its result
-    return documents.withColumn("language", language(F.concat(F.lit("\n"), F.col("text").cast("string"), F.lit("\n"))))
+    return with_new_column(documents, column, language(F.concat(F.lit("\n"), F.col("text").cast("string"), F.lit("\n"))))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

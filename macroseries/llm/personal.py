@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.llm.columns import with_new_column
+
 KINDS = ("email", "ip", "card", "phone")
 MOST_TOKENS = 14
+#: Stretches of text are searched in pieces of at most this many characters.
+PIECE_CHARACTERS = 4000
 #: The model learns from so many made-up sentences.
 SENTENCES = 700
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
@@ -225,16 +230,29 @@ def learn(sentences: int = SENTENCES, rounds: int = 4, seed: int = 5) -> np.ndar
 
 
 def added_spans(text: str, base: list[tuple[str, int, int]], weights: np.ndarray) -> list[tuple[str, int, int]]:
-    """Spans that the field finds and that no fixed pattern's span touches."""
-    out = []
+    """Spans that the field finds and that no fixed pattern's span touches.
+
+    A long stretch, such as a table of numbers, is divided piece by piece.  The
+    end of a piece is left to the next one, so a cut doesn't decide anything.
+    """
+    out, longest = [], max((e - s for _, s, e in base), default=0)
     for a, b in regions(text):
-        if not _worth(text, a, b, base):
-            continue
-        found = Candidates(text, a, b)
-        for kind, i, j in best_spans(found, weights):
-            start, end = found.tokens[i][0], found.tokens[j - 1][1]
-            if all(end <= s or e <= start for _, s, e in base):
-                out.append((KINDS[kind], start, end))
+        while a < b:
+            stop = min(b, a + PIECE_CHARACTERS)
+            sure = stop if stop == b else stop - PIECE_CHARACTERS // 8
+            first, last = (bisect_left(base, at, key=lambda s: s[1]) for at in (a - longest, stop))
+            near, following = base[first:last], stop
+            if _worth(text, a, stop, near):
+                found = Candidates(text, a, stop)
+                spans = [(kind, found.tokens[i][0], found.tokens[j - 1][1]) for kind, i, j in best_spans(found, weights)]
+                done = max([a, *(end for _, start, end in spans if start < sure)])
+                following = stop if stop == b else next((s for s, _ in found.tokens if s >= max(sure, done)), stop)
+                out += [(KINDS[kind], start, end) for kind, start, end in spans if start < following and all(end <= s or e <= start for _, s, e in near)]
+            elif stop < b:
+                following = max(sure, a + 1)
+                while following < stop and text[following - 1].isalnum():
+                    following += 1
+            a = following
     return out
 
 
@@ -246,11 +264,11 @@ def _worth(text: str, a: int, b: int, base: list[tuple[str, int, int]]) -> bool:
             rest.append(text[at:s])
             at = max(at, e)
     rest = "".join([*rest, text[at:b]])
-    return "@" in rest or sum(c in "0123456789" for c in rest) >= 6
+    return "@" in rest or sum(map(rest.count, "0123456789")) >= 6
 
 
-def with_personal_data(documents: DataFrame, weights: np.ndarray | None = None) -> DataFrame:
-    """Add ``personal`` to every row of a frame with ``text``.
+def with_personal_data(documents: DataFrame, weights: np.ndarray | None = None, column: str = "personal") -> DataFrame:
+    """Add ``column`` to every row of a frame with ``text``, which must not have a column of that name.
 
     It is a struct of ``base`` (spans of the fixed patterns), ``spans`` (all
     spans; both are arrays of kind, start and end in characters) and
@@ -286,7 +304,7 @@ def with_personal_data(documents: DataFrame, weights: np.ndarray | None = None)
             redacted.append(text)
         return pa.StructArray.from_arrays([pa.array(base, kind), pa.array(every, kind), pa.array(redacted, pa.string())], ["base", "spans", "redacted"])
 
-    return documents.withColumn("personal", personal(F.col("text").cast("string")))
+    return with_new_column(documents, column, personal(F.col("text").cast("string")))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 from oracles import SCHEMA, lower_ascii, made_up_documents, sha
 
+from macroseries.llm import fmindex
 from macroseries.llm.fmindex import FMIndex, benchmark_passages, with_benchmark_passages
 
 
@@ -33,7 +35,9 @@ def expected(rows, items, width=10):
     return out
 
 
-def test_equals_direct_comparison(spark, tmp_path):
+@pytest.mark.parametrize("part", [1 << 26, 900])
+def test_equals_direct_comparison(spark, tmp_path, monkeypatch, part):
+    monkeypatch.setattr(fmindex, "PART_BYTES", part)
     rng = random.Random(3)
     rows = made_up_documents(seed=6)
     items = [(f"item{k}", " ".join(split(rows[k][1])[5:40])) for k in range(12)]
@@ -50,10 +54,12 @@ def test_equals_direct_comparison(spark, tmp_path):
 def test_clean_text_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "Keep this: one TWO, three! And é this."), (None, None), (2, "")], "doc_id long, text string")
     items = spark.createDataFrame([("a", "one two three"), (None, "and É")], "item_id string, text string")
-    found = lambda d, i: [tuple(r.found) for r in with_benchmark_passages(d, i).orderBy("doc_id").collect()]
+    found = lambda d, i: [tuple(r.found)[:4] for r in with_benchmark_passages(d, i).orderBy("doc_id").collect()]
     assert found(docs, items) == [(0, 0, [], None), (8, 3, ["a"], "Keep this: ! And é this."), (0, 0, [], "")]
     assert [r[1] for r in found(docs, items.limit(0))] == [0, 0, 0]
     assert found(docs.limit(0), items) == []
+    with pytest.raises(ValueError, match="'found'"):
+        with_benchmark_passages(docs.withColumn("found", docs.text), items)
 
 
 def test_index_finds_every_place():

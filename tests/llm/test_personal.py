@@ -69,3 +69,29 @@ def test_documents_and_odd_rows(spark, tmp_path):
     assert tuple(got[800])[1:5] == (1, 1, 0, 1) and got[801].spans == "phone:2:16"
     df = spark.createDataFrame([(None,), ("mail a@b.example now",)], "text string")
     assert sorted(r.personal.redacted or "" for r in personal.with_personal_data(df).collect()) == ["", "mail [email] now"]
+
+
+def test_long_stretches_are_searched_in_pieces(weights, monkeypatch):
+    """Invented numbers without a gap: pieces of any length give the spans of the whole stretch."""
+    rng = random.Random(7)
+    number = lambda: rng.choice(["(555) 010-1234", "555-010-9876", "12", "3.5", "77 1234", "x@y.example", "10.0.0.7", "2021-03-04", "9" * rng.randint(1, 30)])
+    for n in (30, 300):
+        text = " ".join(number() for _ in range(n))
+        base = personal.fixed_patterns(text)
+        monkeypatch.setattr(personal, "PIECE_CHARACTERS", 1 << 30)
+        whole = personal.added_spans(text, base, weights)
+        assert len(whole) > n / 10
+        for size in (900, 2500):
+            monkeypatch.setattr(personal, "PIECE_CHARACTERS", size)
+            assert personal.added_spans(text, base, weights) == whole
+
+
+def test_memory_does_not_grow_with_a_text_of_numbers(weights):
+    import tracemalloc
+
+    rng = random.Random(8)
+    text = " ".join(str(rng.randrange(10**4)) for _ in range(20_000))
+    tracemalloc.start()
+    personal.added_spans(text, personal.fixed_patterns(text), weights)
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
