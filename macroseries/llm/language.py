@@ -10,6 +10,7 @@ each word its probabilities; a text gets the language with the largest sum.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ GRAMS = (2, 3, 4)
 TABLE_BITS = 16
 LEXICON_TIMES = 3
 CHAIN_WORDS = 256
+#: Chains of a long text that are scored together.
+PART_CHAINS = 256
 SLICE_BYTES = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -152,13 +155,23 @@ def learn(texts: list[str], labels: list[str], seed: int = 1, rounds: int = 60,
     return model
 
 
+def parts(found: Words, most: int = PART_CHAINS * CHAIN_WORDS) -> Iterator[Words]:
+    """A slice of texts, or whole chains of a text that is longer than a slice."""
+    if found.last_text - found.first_text > 1:
+        most = max(most, len(found.hashes))
+    for at in range(0, len(found.hashes), most):
+        own = slice(at, at + most)
+        start, end = found.start[own], found.end[own]
+        lo, hi = max(int(start[0]) - 1, 0), int(end[-1]) + 1
+        yield Words(found.data[lo:hi], found.hashes[own], found.text[own], start - lo, end - lo, found.first_text, found.last_text)
+
+
 def predict(model: Model, texts: pa.Array) -> pa.StructArray:
     """Language and score of each text, which must begin and end with white space."""
     n = len(model.languages)
     total = np.zeros((len(texts), max(n, 1)))
-    for found in words(texts, ALNUM_LOWER, SLICE_BYTES) if n else ():
-        if not len(found.hashes):
-            continue
+    slices = words(texts, ALNUM_LOWER, SLICE_BYTES) if n else ()
+    for found in (part for found in slices for part in parts(found)):
         scores = model.scores(found)
         bounds = found.bounds()
         place = np.arange(len(found.text)) - bounds[found.text - found.first_text]

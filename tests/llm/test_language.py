@@ -63,3 +63,15 @@ def test_sample_stays_bounded_without_ids(spark, monkeypatch):
     rows = [(None, f"text {k}", "en") for k in range(1500)] + [(None, "always the same", "de")] * 1500
     labels = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert 120 < labels.count("en") < 280 and labels.count("de") == 1
+
+
+def test_parts_of_a_long_text_give_the_same_answer(monkeypatch):
+    body = ["the cat and the other thing with this ", "der hund und die katze nicht mit einer "]
+    model = learn([b * 5 for b in body], ["en", "de"], rounds=20)
+    texts = pa.array([f"\n{body[0] * 300}{body[1] * 700}\n", "\nthe cat\n", f"\n{body[0] * 900}\n"])
+    whole = predict(model, texts).to_pylist()
+    monkeypatch.setattr("macroseries.llm.language.SLICE_BYTES", 100)
+    monkeypatch.setattr("macroseries.llm.language.parts.__defaults__", (512,))
+    for a, b in zip(whole, predict(model, texts).to_pylist()):
+        assert a["lang"] == b["lang"] and np.isclose(a["score"], b["score"])
+    assert [x["lang"] for x in whole] == ["de", "en", "en"]
