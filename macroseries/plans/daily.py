@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.parse import decimal_value, iso_date, without_missing
-from macroseries.operators.current import current_values
+from macroseries.operators.current import current_values, knots
+from macroseries.operators.indicators import GDP_KIND, MARKET_KIND, daily_ratio, region_series
 from macroseries.operators.ordering import with_position
 from macroseries.plans.load import load_cycle
 from macroseries.plans.tables import create_table, table_append, write_parquet
@@ -124,3 +125,29 @@ def run_daily_feeds(spark: SparkSession, catalog: DataFrame, run_date: str, hist
         F.lit(_dt.datetime.now()).cast("timestamp_ntz")), history)
     counts = changes.groupBy("series_id").agg(*(F.count_if(F.col("change") == c).alias(f"n_{c}") for c in ("new", "revised", "same")))
     return labelled.select("series_id", "status").join(counts, "series_id", "left").fillna(0, ["n_new", "n_revised", "n_same"])
+
+
+def _stored_ratio(spark: SparkSession, catalog: DataFrame, history: str, location: str) -> DataFrame:
+    """The market-to-GDP indicator of the history table as it is now, stored under ``location``."""
+    chosen = region_series(catalog, (MARKET_KIND, GDP_KIND))
+    rows = spark.table(history).join(chosen, "series_id", "left_semi")
+    ratio = daily_ratio(knots(rows), catalog.join(chosen, "series_id", "left_semi"))
+    write_parquet(ratio, location, sort_within=("region", "date"))
+    return spark.read.schema(ratio.schema).parquet(location)
+
+
+def refresh_indicator(spark: SparkSession, catalog: DataFrame, run_date: str, history: str, location: str) -> DataFrame:
+    """The daily run carried on to the market-to-GDP indicator; report every day on which it changed.
+
+    The indicator is computed before and after the new values are loaded, as one
+    revised GDP figure changes all days up to the figures beside it.  The new
+    table is ``location``/indicator.  A second run reports nothing.  Columns:
+    region, date, old_ratio and new_ratio; one is NULL if there was or is none.
+    """
+    create_table(spark, history, SCHEMAS["observations"], f"{location}/history")
+    before = _stored_ratio(spark, catalog, history, f"{location}/indicator_before")
+    run_daily_feeds(spark, catalog, run_date, history, location)
+    spark.catalog.refreshTable(history)
+    after = _stored_ratio(spark, catalog, history, f"{location}/indicator")
+    old, new = before.select("region", "date", F.col("ratio").alias("old_ratio")), after.select("region", "date", F.col("ratio").alias("new_ratio"))
+    return old.join(new, ["region", "date"], "full").where(~F.col("old_ratio").eqNullSafe(F.col("new_ratio")))

@@ -22,6 +22,8 @@ from macroseries.functions.parse import csv_fields
 
 CSV_TEXT_SCHEMA = T.StructType([T.StructField("date", T.StringType()),
                                 T.StructField("value", T.StringType())])
+#: Bodies that a task holds before it passes them on.
+HELD_BODIES = 16
 FETCH_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()), T.StructField("url", T.StringType()),
     T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType()),
@@ -64,9 +66,10 @@ def feed_fetch(requests: DataFrame, timeout: float = 10.0, parallelism: int | No
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = [(sid, url, *_fetch_one(url, timeout))
-                   for sid, url in zip(pdf["series_id"], pdf["url"])]
-            yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+            for first in range(0, len(pdf), HELD_BODIES):
+                some = pdf.iloc[first : first + HELD_BODIES]
+                out = [(sid, url, *_fetch_one(url, timeout)) for sid, url in zip(some["series_id"], some["url"])]
+                yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
 
     return requests.select("series_id", "url").repartition(n).mapInPandas(fetch, FETCH_SCHEMA)
 
@@ -103,10 +106,15 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CSV_TEXT_SCHEMA).option("header", True).option("enforceSchema", True).csv(path)
 
 
+def _landed_path() -> Column:
+    """The path of a row's file as it was named; Spark gives it encoded like a URL."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def landed_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read every landed CSV under ``root/<series_id>/`` as (series_id, file_name, date, value)."""
     df = csv_scan(spark, f"{root.rstrip('/')}/*/*.csv")
-    path = F.col("_metadata.file_path")
+    path = _landed_path()
     return df.select(F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("series_id"),
                      F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).alias("file_name"), "date", "value")
 
@@ -117,7 +125,7 @@ def landed_bodies(spark: SparkSession, root: str) -> DataFrame:
     A feed file holds one series' requested window, at most one line a day,
     so a whole file is a small value.
     """
-    path = F.col("_metadata.file_path")
+    path = _landed_path()
     return spark.read.text(f"{root.rstrip('/')}/*/*.csv", wholetext=True).select(
         F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("series_id"),
         F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).alias("file_name"), F.col("value").alias("body"))

@@ -13,6 +13,7 @@ from macroseries.operators.indicators import recessions
 from macroseries.plans import daily
 from macroseries.plans.tables import create_table, table_append
 from macroseries.session import run_folder
+from macroseries.sources.feeds import landed_bodies, landed_csv_scan
 from macroseries.sources.tables import SCHEMAS
 
 D = dt.date.fromisoformat
@@ -110,3 +111,30 @@ def test_recession_with_the_fall_of_the_market(spark):
     row, = recessions(history, catalog).collect()
     assert tuple(row)[:4] == ("R", D("2020-04-01"), D("2020-07-01"), 2)
     assert row.gdp_change == pytest.approx(-0.2) and row.market_change == pytest.approx(-0.8)
+
+
+def test_series_ids_with_any_character(spark, tmp_path):
+    ids = ["A B%é", "a+b", "50%25", "plain"]
+    for name in ids:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x y.csv").write_text("DATE,VALUE\n2024-01-01,5\n")
+    assert {r.series_id for r in landed_csv_scan(spark, str(tmp_path)).collect()} == set(ids)
+    assert {(r.series_id, r.file_name) for r in landed_bodies(spark, str(tmp_path)).collect()} == {(s, f"{s}/x y.csv") for s in ids}
+    catalog = spark.createDataFrame([(s, "DATE", "VALUE") for s in ids], "series_id string, date_header string, value_header string")
+    history = new_history(spark, "any_id")
+    loaded = daily.load_csv_files(spark, str(tmp_path), catalog, history, f"{history}_staging", run_folder(spark, "any_id"))
+    assert {(r.series_id, r.value) for r in loaded.collect()} == {(s, 5.0) for s in ids}
+
+
+def test_days_on_which_the_indicator_changed(spark, tmp_path):
+    bodies = {"M": "DATE,VALUE\n2024-01-01,100\n2024-01-11,.\n2024-01-21,90\n", "G": "DATE,VALUE\n2024-01-01,50\n2024-01-31,80\n", "H": "<html>"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    kinds = {"M": "equity_index", "G": "gdp", "H": "gdp", "GONE": "equity_index"}
+    catalog = spark.createDataFrame([(s, (tmp_path / s).as_uri(), "DATE", "VALUE", True, k, "X" if s in "MG" else "Y") for s, k in kinds.items()], CATALOG + ", kind string, region string")
+    at = dt.datetime(2024, 2, 1)
+    known = [("M", "2024-01-01", 100.0), ("M", "2024-01-11", 60.0), ("G", "2024-01-01", 50.0), ("G", "2024-01-31", 50.0)]
+    history = new_history(spark, "refresh", [(s, D(d), v, None, at) for s, d, v in known])
+    run = lambda: sorted(tuple(r) for r in daily.refresh_indicator(spark, catalog, "2024-02-02", history, run_folder(spark, "refresh")).collect())
+    assert run() == [("X", D("2024-01-11"), 60 / 50, None), ("X", D("2024-01-21"), None, 90 / 70)]
+    assert run() == []
