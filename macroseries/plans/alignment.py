@@ -14,6 +14,7 @@ from macroseries.operators import forecast as fc
 from macroseries.operators import interpolate as ip
 from macroseries.operators.current import current_values, knots
 from macroseries.operators.seasons import seasonally_adjusted
+from macroseries.operators.smoother import fill_gaps
 from macroseries.operators.trends import trend_runs
 from macroseries.plans.history import CURRENT_SQL
 from macroseries.plans.tables import write_parquet
@@ -269,3 +270,8 @@ def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and quarterly series without their yearly pattern."""
     return seasonally_adjusted(_knots(spark, data_dir), _catalog(spark, data_dir))
+
+
+def gap_fill_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History with missing values filled from what lies before and after them, and how sure that is."""
+    return fill_gaps(_history(spark, data_dir))
