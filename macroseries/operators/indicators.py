@@ -110,7 +110,7 @@ def point_in_time_ratio(market_knots: DataFrame, gdp_history: DataFrame, catalog
 
     Known on day d: GDP rows with a vintage on or before d and a usable
     value; the latest GDP date wins, then the latest vintage, load time and
-    value.  Market days and GDP vintages are merged into one time line per
+    value.  Of all rows of one vintage only the best goes on.  Market days and GDP vintages are merged into one time line per
     region and a running maximum carries the best known figure forward (an
     as-of join without comparing all pairs).
     """
@@ -122,9 +122,9 @@ def point_in_time_ratio(market_knots: DataFrame, gdp_history: DataFrame, catalog
     gdp = (gdp_history.where(F.col("date").isNotNull() & F.col("vintage_date").isNotNull()
                              & ~is_missing(F.col("value")))
            .join(pairs.select("region", F.col("gdp_id").alias("series_id")), "series_id")
-           .select("region", F.col("vintage_date").alias("_t"), F.lit(0).alias("_kind"),
-                   F.lit(None).cast("double").alias("market_value"),
-                   F.struct(F.col("date").alias("gdp_date"), "vintage_date", "loaded_at", "value").alias("_g")))
+           .groupBy("region", F.col("vintage_date").alias("_t"))
+           .agg(F.max(F.struct(F.col("date").alias("gdp_date"), "vintage_date", "loaded_at", "value")).alias("_g"))
+           .select("region", "_t", F.lit(0).alias("_kind"), F.lit(None).cast("double").alias("market_value"), "_g"))
     line = market.unionByName(gdp)
     w = Window.partitionBy("region").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     known = line.withColumn("_known", F.max("_g").over(w)).where(

@@ -91,6 +91,7 @@ def compare_with_history(labelled: DataFrame, history: DataFrame) -> DataFrame:
     """Each date of the good bodies as ``new``, ``revised`` or ``same`` against history.
 
     The last line of a date counts.  A missing value equals a missing value.
+    ``held_vintage`` is that of the value in history.
     """
     rows = src.body_rows(labelled.where(F.col("status") == "ok")).select(
         "series_id", iso_date("date").alias("date"), "line_no", without_missing(decimal_value("value")).alias("value"))
@@ -98,17 +99,18 @@ def compare_with_history(labelled: DataFrame, history: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("line_no", "value")).alias("_last"))
             .select("series_id", "date", F.col("_last.value").alias("value")))
     held = current_values(history.join(labelled.select("series_id"), "series_id", "left_semi")).select(
-        "series_id", "date", without_missing("value").alias("_held"), F.lit(True).alias("_known"))
+        "series_id", "date", without_missing("value").alias("_held"), F.lit(True).alias("_known"), F.col("vintage_date").alias("held_vintage"))
     change = (F.when(F.col("_known").isNull(), "new").when(F.col("value").eqNullSafe(F.col("_held")), "same")
               .otherwise("revised"))
-    return feed.join(held, ["series_id", "date"], "left").select("series_id", "date", "value", change.alias("change"))
+    return feed.join(held, ["series_id", "date"], "left").select("series_id", "date", "value", change.alias("change"), "held_vintage")
 
 
 def run_daily_feeds(spark: SparkSession, catalog: DataFrame, run_date: str, history: str, location: str) -> DataFrame:
     """Download, check, land and load every active series; report what changed.
 
     New and revised values are appended with ``run_date`` as their vintage,
-    which makes a revision the current value; a second run appends nothing.
+    which makes a revision the current value; a second run appends nothing.  If a
+    run is late and history holds a newer vintage, the revision gets that one.
     The comparison is stored before history grows, so the report stays true.
     ``location`` is a new folder for each run.
     Columns: series_id, status, n_new, n_revised, n_same.
@@ -121,7 +123,7 @@ def run_daily_feeds(spark: SparkSession, catalog: DataFrame, run_date: str, hist
     write_parquet(found, f"{location}/changes")
     changes = spark.read.schema(found.schema).parquet(f"{location}/changes")
     table_append(changes.where(F.col("change") != "same").select(
-        "series_id", "date", F.coalesce("value", F.lit(0.0)), F.lit(run_date).cast("date"),
+        "series_id", "date", F.coalesce("value", F.lit(0.0)), F.greatest(F.lit(run_date).cast("date"), "held_vintage"),
         F.lit(_dt.datetime.now()).cast("timestamp_ntz")), history)
     counts = changes.groupBy("series_id").agg(*(F.count_if(F.col("change") == c).alias(f"n_{c}") for c in ("new", "revised", "same")))
     return labelled.select("series_id", "status").join(counts, "series_id", "left").fillna(0, ["n_new", "n_revised", "n_same"])

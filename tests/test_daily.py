@@ -138,3 +138,13 @@ def test_days_on_which_the_indicator_changed(spark, tmp_path):
     run = lambda: sorted(tuple(r) for r in daily.refresh_indicator(spark, catalog, "2024-02-02", history, run_folder(spark, "refresh")).collect())
     assert run() == [("X", D("2024-01-11"), 60 / 50, None), ("X", D("2024-01-21"), None, 90 / 70)]
     assert run() == []
+
+
+def test_a_late_run_still_makes_its_revisions_current(spark, catalog):
+    at = dt.datetime(2024, 2, 1)
+    history = new_history(spark, "late_run", [("REV", D("2024-01-01"), 9.0, D("2024-03-01"), at)])
+    run = lambda: {r.series_id: (r.n_new, r.n_revised, r.n_same) for r in daily.run_daily_feeds(spark, catalog, "2024-01-05", history, run_folder(spark, "late_run")).collect()}
+    assert run()["REV"] == (1, 1, 0)
+    assert run()["REV"] == (0, 0, 2)
+    current = {(r.series_id, r.date): r.value for r in current_values(spark.table(history)).collect()}
+    assert current["REV", D("2024-01-01")] == 2.0
