@@ -8,7 +8,7 @@ when its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.parse import decimal_value, is_readable_decimal, iso_date, without_missing
@@ -147,43 +147,28 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     """Each landed file against the previous file of its series.
 
     Counts dates added, removed, changed and unchanged (NULL equals NULL).
-    The file list comes from a scan of three untyped columns, gets each
-    file's predecessor and is checkpointed (one row per file), since two
-    joins read it.  Raw rows are typed once per branch and reduced to one
-    row per (series, file, date).
+    Files are ordered by their latest arrival, then by fetch id.  The rows of
+    a date are put in that order, so a value's counterpart in the previous
+    file is the row before it.  Dates without one were added; dates of the
+    previous file that found none in this one were removed, and their number
+    is a difference of counts.
     """
     shared_dir(raw.sparkSession)
-    typed = raw.select("series_id", "fetch_id", "line_no",
-                       iso_date("date").alias("date"), decimal_value("value").alias("value"))
-    per_date = typed.where(F.col("date").isNotNull()).groupBy("series_id", "fetch_id", "date").agg(
-        F.max(F.struct("line_no", "value")).alias("_last"))
-    files = raw.groupBy("series_id", "fetch_id").agg(F.max("arrived_at").alias("arrived_at"))
-    files = previous_row(files, ["series_id"], "arrived_at", ["fetch_id"], ["fetch_id"])
-    # One row per file: materialized once, as it is read by two joins.
-    pairs = files.select("series_id", "fetch_id", "prev_fetch_id").checkpoint()
-    dates = per_date.select("series_id", "fetch_id", "date", F.col("_last.value").alias("value"))
-    key = ["series_id", "fetch_id", "date"]
-    cur = dates.withColumn("_in_cur", F.lit(True))
-    prev = (dates.withColumnRenamed("fetch_id", "prev_fetch_id")
-            .join(pairs.where(F.col("prev_fetch_id").isNotNull()), ["series_id", "prev_fetch_id"])
-            .select(*key, F.col("value").alias("prev_value"), F.lit(True).alias("_in_prev")))
-    both = cur.join(prev, key, "full")
-    in_cur = F.coalesce(F.col("_in_cur"), F.lit(False))
-    in_prev = F.coalesce(F.col("_in_prev"), F.lit(False))
-    same = F.col("value").eqNullSafe(F.col("prev_value"))
-
-    def count_if(cond):
-        return F.sum(cond.cast("bigint"))
-
-    counts = both.groupBy("series_id", "fetch_id").agg(
-        count_if(in_cur & ~in_prev).alias("n_added"),
-        count_if(in_prev & ~in_cur).alias("n_removed"),
-        count_if(in_cur & in_prev & ~same).alias("n_changed"),
-        count_if(in_cur & in_prev & same).alias("n_same"))
-    return (pairs.join(counts, ["series_id", "fetch_id"], "left")
-            .select("fetch_id", "series_id", "prev_fetch_id",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("n_added", "n_removed", "n_changed", "n_same")]))
+    file, counterpart = ["series_id", "fetch_id"], Window.partitionBy("series_id", "date").orderBy("_arrived", "fetch_id")
+    files = raw.groupBy(*file).agg(F.max("arrived_at").alias("_arrived"))
+    # One row per file: materialized once, as it is read by three joins.
+    files = previous_row(files, ["series_id"], "_arrived", ["fetch_id"], ["fetch_id"]).checkpoint()
+    dates = file_dates(raw).join(files, file)
+    in_both = F.lag("fetch_id").over(counterpart) == F.col("prev_fetch_id")
+    same = F.col("value").eqNullSafe(F.lag("value").over(counterpart))
+    counts = dates.select(*file, in_both.alias("_both"), same.alias("_same")).groupBy(*file).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_both").alias("_both"), F.count_if(F.col("_both") & F.col("_same")).alias("n_same"))
+    counts = files.join(counts, file, "left").fillna(0, ["_n", "_both", "n_same"]).checkpoint()
+    before = counts.select("series_id", F.col("fetch_id").alias("prev_fetch_id"), F.col("_n").alias("_before"))
+    return counts.join(before, ["series_id", "prev_fetch_id"], "left").select(
+        "fetch_id", "series_id", "prev_fetch_id", (F.col("_n") - F.col("_both")).alias("n_added"),
+        (F.coalesce("_before", F.lit(0)) - F.col("_both")).alias("n_removed"),
+        (F.col("_both") - F.col("n_same")).alias("n_changed"), "n_same")
 
 
 def approx_distinct_dates(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
