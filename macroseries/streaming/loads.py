@@ -23,6 +23,8 @@ from macroseries.functions.status import request_status
 from macroseries.plans.load import new_observations
 from macroseries.plans.tables import create_table, table_append
 from macroseries.session import shared_dir
+from macroseries.sources.feeds import body_rows
+from macroseries.sources.provider import read_feeds
 from macroseries.sources.tables import SCHEMAS
 
 
@@ -129,3 +131,15 @@ def stream_fetch_status(spark: SparkSession, requests_landing: str, catalog: Dat
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return spark.read.parquet(table)
+
+
+def stream_feed_rows(spark: SparkSession, manifest: str, out: str, checkpoint: str, **days: str | int) -> DataFrame:
+    """Download the run days not read yet and land the lines of every answer under ``out``.
+
+    ``days`` are the options ``from``, ``until`` and ``groups`` of the feed
+    source.  Columns: series_id, run_date, line_no, date, value.  An answer
+    without a body gives no line.
+    """
+    rows = body_rows(read_feeds(spark, manifest, stream=True, **days), "run_date")
+    _run(rows.writeStream.format("parquet").option("path", out), checkpoint)
+    return spark.read.schema(rows.schema).parquet(out)
