@@ -26,43 +26,62 @@ BEST = 20
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 1024
 QUERY_STEP = 8
-#: Shares of the lists read before the bounds are looked at; at 1 they are the scores.
-DEPTHS = (0.6, 0.85, 1.0)
-FEW = 200
+#: Equal steps in which the lists are read; after the last one the bounds are the scores.
+STEPS = 20
+#: Vectors that tell whether a look at all bounds is worth while.
+PROBE = 256
+#: Reading stops once this share of the vectors is left: their scores then cost less than reading on.
+LEFT = 0.25
 
 
-def best_scores(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query the vectors that can be among its k best, with their exact scores."""
+def _kth(scores: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest value of every row."""
+    k = max(1, min(k, scores.shape[1]))
+    return np.sort(scores, axis=1)[:, -k] if scores.dtype == object else np.partition(scores, -k, axis=1)[:, -k]
+
+
+def best_scores(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query (by its place) the vectors that can be among its k best, with their exact scores.
+
+    All lists are read on by a step at a time.  A few vectors tell how many are
+    likely to be left for a query at this step; only then are the bounds of
+    all vectors looked at, and these decide.
+    """
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(1, queries.shape[1])
     kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
     if kind is object:
         queries, vectors = (np.array([[int(x) for x in row] for row in m], dtype=object).reshape(m.shape) for m in (queries, vectors))
     queries, vectors = queries.astype(kind), vectors.astype(kind)
     n = len(vectors)
-    lists = np.sort(vectors, axis=0)
+    lists, few = np.sort(vectors, axis=0), vectors[:: max(1, n // PROBE)]
     weights = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1)
-    bounds = []
-    for depth in DEPTHS:
-        at = min(n - 1, int(n * depth))
+    enough_left = max(k, n * LEFT)
+    open_ = np.arange(len(queries))
+    for step in range(1, STEPS + 1):
+        at = min(n - 1, n * step // STEPS)
         high, low = lists[n - 1 - at], lists[at]  # where reading from the top and from the bottom stands
-        upper = np.concatenate([np.maximum(vectors, high), np.minimum(vectors, low)], axis=1)
-        lower = np.concatenate([np.where(vectors >= high, vectors, lists[0]), np.where(vectors <= low, vectors, lists[-1])], axis=1)
-        bounds.append((upper.T, lower.T))
-    for first in range(0, len(queries), QUERY_STEP):
-        some = weights[first : first + QUERY_STEP]
-        left: list[np.ndarray | None] = [None] * len(some)
-        for upper, lower in bounds:
-            open_ = [i for i, x in enumerate(left) if x is None]
-            if not open_:
-                break
-            least, most = some[open_] @ lower, some[open_] @ upper
-            enough = np.sort(least, axis=1)[:, -k] if kind is object and n > k else np.partition(least, n - k, axis=1)[:, n - k] if n > k else least.min(axis=1)
-            for i, e, m in zip(open_, enough, most):
-                can = np.flatnonzero(m >= e)
-                if len(can) <= max(FEW, k) or upper is bounds[-1][0]:
-                    left[i] = can
-        for i, can in enumerate(left):
-            yield can, vectors[can] @ queries[first + i]
+
+        def bounds(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            least = np.concatenate([np.where(some >= high, some, lists[0]), np.where(some <= low, some, lists[-1])], axis=1)
+            return least.T, np.concatenate([np.maximum(some, high), np.minimum(some, low)], axis=1).T
+
+        least, most = (weights[open_] @ bound for bound in bounds(few))
+        likely = (most >= _kth(least, -(-k * len(few) // n))[:, None]).mean(axis=1) * n <= enough_left
+        ready = open_ if step == STEPS or n <= k else open_[likely]
+        if not len(ready):
+            continue
+        lower, upper = bounds(vectors)
+        done = []
+        for first in range(0, len(ready), QUERY_STEP):
+            some = ready[first : first + QUERY_STEP]
+            can_be = weights[some] @ upper >= _kth(weights[some] @ lower, k)[:, None]
+            for i, can in zip(some, map(np.flatnonzero, can_be)):
+                if len(can) <= enough_left or step == STEPS:
+                    done.append(i)
+                    yield i, can, vectors[can] @ queries[i]
+        open_ = np.setdiff1d(open_, done)
+        if not len(open_):
+            return
 
 
 def _packed(rows: DataFrame, block: str, width: int) -> DataFrame:
@@ -107,7 +126,8 @@ def top_inner_products(vectors: DataFrame, every: int = 20, k: int = BEST) -> Da
             for ids, own, query_ids, query_own in zip(*(c.to_pylist() for c in batch.columns)):
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
                 found = []
-                for query, (at, score) in zip(query_ids, best_scores(table(query_own, query_ids), table(own, ids), k + 1)):
+                for i, at, score in best_scores(table(query_own, query_ids), table(own, ids), k + 1):
+                    query = query_ids[i]
                     other = ids[at] != query
                     at, score = ids[at][other], score[other]
                     order = np.lexsort((at, -score))[:k] if score.dtype != object else np.array(sorted(range(len(at)), key=lambda i: (-score[i], at[i]))[:k], dtype=np.int64)

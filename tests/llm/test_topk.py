@@ -24,7 +24,7 @@ def expected(rows, k=20):
 def test_equals_full_comparison(spark, tmp_path, monkeypatch, blocks):
     monkeypatch.setattr(topk, "VECTOR_BLOCK", blocks[0])
     monkeypatch.setattr(topk, "QUERY_BLOCK", blocks[1])
-    monkeypatch.setattr(topk, "FEW", 25)
+    monkeypatch.setattr(topk, "PROBE", 30)
     rng = np.random.default_rng(2)
     table = rng.normal(0, 0.15, (400, 8)).round(2)
     table[50:90] = table[0]  # ties
@@ -40,3 +40,16 @@ def test_odd_rows(spark):
     got = [tuple(r) for r in topk.top_inner_products(df).orderBy("query_id", "rank").collect()]
     assert got == [(0, 1, 1, 4096 * 10**18 if 4096 * 10**18 < 2**63 else 2**63 - 1), (0, 2, 2, 0), (0, 3, 3, -(2**63))]
     assert topk.top_inner_products(df.limit(0)).collect() == []
+
+
+def test_reading_stops_early(monkeypatch):
+    table = np.floor(64 * np.random.default_rng(4).normal(0, 0.125, (4000, 64)))
+    monkeypatch.setattr(topk, "STEPS", 20)
+    left = {int(i): (at, score) for i, at, score in topk.best_scores(table[:50], table, 21)}
+    assert sorted(left) == list(range(50))
+    assert all(len(at) <= 1000 for at, _ in left.values())
+    whole = table[:50] @ table.T
+    for i, (at, score) in left.items():
+        assert (score == whole[i, at]).all() and sorted(score)[-21:] == sorted(whole[i])[-21:]
+    monkeypatch.setattr(topk, "LEFT", 0)  # reading on to the end leaves the k best and ties
+    assert all(len(at) >= 21 and min(score) == sorted(whole[i])[-21] for i, at, score in topk.best_scores(table[:50], table, 21))
