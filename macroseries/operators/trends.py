@@ -14,15 +14,20 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroseries.operators.forecast import ORIGIN, forecast_drift, forecast_trend
+
 LEAST_MONTHS = 24
 LEAST_RUN_MONTHS = 12
 LEAST_RUN_SHARE = 0.15
 #: Mean squared errors below this count as none.
 NO_ERROR = 1e-9
 TIE = 1e-9
+#: Below this, observations times the share of a distance lost in a step can't be told from a
+#: random walk (the coefficient test of Dickey and Fuller with a trend, at 5%).
+WANDERS = 21.0
 
 
 def line_errors(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -101,3 +106,54 @@ def trend_runs(knots: DataFrame) -> DataFrame:
 
     return months.groupBy("series_id").applyInPandas(
         runs, "series_id string, segment int, first_month date, last_month date, n_months int, start_value double, end_value double")
+
+
+def forecast_last_run(knots: DataFrame, horizon: int = 30) -> DataFrame:
+    """Forecasts along the line of each series' last trend run.
+
+    The line is fitted to the knots of the run.  How far the last knot lies off
+    it fades with the days ahead, as fast as such distances faded within the
+    run: at once if they were noise, not at all if the series wanders.  Series
+    without runs are left out.  Columns: series_id, date, horizon, value.
+    """
+    since = trend_runs(knots).groupBy("series_id").agg(F.max("first_month").alias("_since"))
+    day = F.datediff("date", F.lit(ORIGIN).cast("date"))
+    own = knots.join(since, "series_id").where(F.col("date") >= F.col("_since")).select("series_id", "date", "value", day.alias("_t"))
+    lines = own.groupBy("series_id").agg(F.regr_slope("value", "_t").alias("_b"), F.regr_intercept("value", "_t").alias("_a"))
+    order = Window.partitionBy("series_id").orderBy("_t")
+    off = own.join(lines, "series_id").withColumn("_off", F.col("value") - F.col("_a") - F.col("_b") * F.col("_t"))
+    off = off.withColumns({"_was": F.lag("_off").over(order), "_gap": F.col("_t") - F.lag("_t").over(order)})
+    fits = off.groupBy("series_id", "_a", "_b").agg(
+        F.count("_was").alias("_n"), F.max("date").alias("_last"), F.max("_t").alias("_end"), F.max_by("_off", "_t").alias("_off"), F.avg("_gap").alias("_gap"),
+        F.try_divide(F.sum(F.col("_off") * F.col("_was")), F.sum(F.col("_was") * F.col("_was"))).alias("_stays"))
+    ahead = fits.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    stays = F.greatest(F.coalesce("_stays", F.lit(0.0)), F.lit(0.0))
+    stays = F.when(F.col("_n") * (1 - stays) < WANDERS, 1.0).otherwise(stays)
+    value = F.col("_a") + F.col("_b") * (F.col("_end") + F.col("horizon")) + F.col("_off") * F.pow(stays, F.col("horizon") / F.col("_gap"))
+    return ahead.select("series_id", F.date_add("_last", F.col("horizon")).alias("date"), "horizon", value.alias("value"))
+
+
+def rolling_errors(knots: DataFrame, months: int = 12, horizon: int = 30) -> DataFrame:
+    """How well three forecasts would have done in the last ``months`` months of each series.
+
+    At the start of each of these months the series is forecast from what lies
+    before it, and the forecasts are held against the knots that followed.
+    Columns: series_id, n_checked (knots) and the mean of |forecast - value| /
+    |value| for the last trend run (error_run), for one line through all
+    (error_line) and for the recent drift (error_drift).
+    """
+    ends = knots.groupBy("series_id").agg(F.trunc(F.max("date"), "month").alias("_end"))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda k: F.add_months("_end", -k))
+    cut = ends.select("series_id", F.explode(starts).alias("_start"))
+    past = knots.join(cut, "series_id").where(F.col("date") < F.col("_start"))
+    past = past.select(F.concat_ws("@", "series_id", "_start").alias("series_id"), "date", "value").checkpoint()
+    models = {"error_run": forecast_last_run(past, horizon), "error_line": forecast_trend(past, horizon), "error_drift": forecast_drift(past, horizon, min_knots=2)}
+    found = None
+    for name, forecast in models.items():
+        own = forecast.select("series_id", "date", F.lit(name).alias("_model"), F.col("value").alias("_forecast"))
+        found = own if found is None else found.unionByName(own)
+    series = F.regexp_extract("series_id", "(?s)^(.*)@", 1)
+    checked = found.groupBy("series_id", "date").pivot("_model", list(models)).agg(F.first("_forecast")).dropna()
+    checked = checked.withColumn("series_id", series).join(knots, ["series_id", "date"])
+    error = lambda name: F.avg(F.abs(F.col(name) - F.col("value")) / F.abs("value")).alias(name)
+    return checked.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_checked"), *map(error, models))

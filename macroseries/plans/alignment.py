@@ -15,7 +15,7 @@ from macroseries.operators import interpolate as ip
 from macroseries.operators.current import current_values, knots
 from macroseries.operators.seasons import seasonally_adjusted
 from macroseries.operators.smoother import fill_gaps
-from macroseries.operators.trends import trend_runs
+from macroseries.operators.trends import forecast_last_run, rolling_errors, trend_runs
 from macroseries.plans.history import CURRENT_SQL
 from macroseries.plans.tables import write_parquet
 from macroseries.session import run_folder
@@ -267,6 +267,12 @@ def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_runs(_knots(spark, data_dir))
 
 
+def trend_break_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Forecast of every series along its last trend, with the errors that this and two plainer forecasts made in the past year."""
+    knots = _knots(spark, data_dir)
+    return forecast_last_run(knots, horizon).join(rolling_errors(knots, horizon=horizon), "series_id", "left")
+
+
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and quarterly series without their yearly pattern."""
     return seasonally_adjusted(_knots(spark, data_dir), _catalog(spark, data_dir))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from macroseries.operators.quarters import daily_with_quarter_means
-from macroseries.operators.trends import line_errors, split_trend, trend_runs
+from macroseries.operators.trends import forecast_last_run, line_errors, rolling_errors, split_trend, trend_runs
 
 
 def fitted(x, y):
@@ -51,6 +51,26 @@ def test_planted_breaks_are_found_exactly(spark):
     assert np.allclose([r[5:] for r in found], [r[5:] for r in want])
 
 
+def broken_line(k):
+    """Up by 2 a day for two years, then down by 1 a day."""
+    return 100.0 + 2 * k if k < 730 else 1560.0 - (k - 730)
+
+
+def test_forecast_goes_on_with_the_last_trend(spark):
+    first = dt.date(2020, 1, 1)  # a run begins on the first of January 2022, day 731
+    rows = [("line", first + dt.timedelta(days=k), broken_line(k)) for k in range(1400)]
+    rows += [("noise", d, v + (-1) ** k) for k, (_, d, v) in enumerate(rows)] + [("short", first, 1.0)]
+    knots = spark.createDataFrame(rows, "series_id string, date date, value double")
+    found = forecast_last_run(knots, 5).collect()
+    assert {(r.series_id, r.horizon, r.date) for r in found} == {(s, h, first + dt.timedelta(days=1399 + h)) for s in ("line", "noise") for h in range(1, 6)}
+    for r in found:
+        assert r.value == pytest.approx(broken_line(1399 + r.horizon), abs=1e-6 if r.series_id == "line" else 0.02)
+    errors = {r.series_id: r for r in rolling_errors(knots, months=3).collect()}
+    assert set(errors) == {"line", "noise"}
+    assert errors["line"].error_run < 1e-6 < 0.1 < errors["line"].error_line
+    assert errors["line"].n_checked == 3 * 30  # August, September and October, 30 days ahead each
+
+
 def smoothest(starts, figures):
     """All days at once, from the equations of the constrained minimum."""
     ends = [dt.date(s.year + (s.month == 10), (s.month + 2) % 12 + 1, 1) for s in starts]
