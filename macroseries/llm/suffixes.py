@@ -3,9 +3,9 @@
 1. Each window of 200 bytes is filed under its anchor, the 32-byte string in
    it with the smallest hash.  Equal windows have equal anchors at the same
    place, so an anchor that occurs once in the corpus rules out its windows.
-2. The text around the other anchors goes to the task of its anchor, equal
-   pieces at most twice from each task, however often they occur.  There
-   the collection is sorted column by column, from the right: every round
+2. Equal pieces of text around the other anchors are brought together first:
+   one that occurs twice is a repeat as a whole.  Each distinct piece goes once
+   to the task of its anchor, however often it occurs.  There the collection is sorted column by column, from the right: every round
    inserts one symbol in front of each text, which turns the order of the
    previous round (the collection's Burrows-Wheeler order) and its common
    prefixes into those of the longer suffixes.  The texts are lined up at
@@ -32,7 +32,7 @@ from macroseries.llm.words import BYTE_CODES, rolling, slices, text_bytes
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
-#: Pieces that a task remembers to send equal ones only twice.
+#: Pieces that a task remembers to send the text of equal ones only once.
 PIECES_REMEMBERED = 1_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -178,14 +178,15 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
         seen: dict[int, int] = {}
         for _, key, _, shift, cut in found_pieces(batches):
             code = piece_codes(cut)
-            fresh = []
+            fresh, sent = [], []
             for i, c in enumerate(code.tolist()):
                 times = seen[c] = seen.get(c, 0) + 1
-                if times <= 2:  # two show that it repeats
+                if times <= 2:  # the second shows that it repeats
                     fresh.append(i)
+                    sent.append(cut[i] if times == 1 else None)
             if len(seen) > PIECES_REMEMBERED:
                 seen = {}
-            yield pa.RecordBatch.from_arrays([pa.array(key[fresh]), pa.array(code[fresh]), pa.array(shift[fresh].astype(np.int32)), pa.array([cut[i] for i in fresh], pa.binary())], ["anchor", "piece", "shift", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(key[fresh]), pa.array(code[fresh]), pa.array(shift[fresh].astype(np.int32)), pa.array(sent, pa.binary())], ["anchor", "piece", "shift", "bytes"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, kept = Columns(spread + length), []
@@ -193,13 +194,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
             if batch.num_rows:
                 texts, shift = batch.column(3).to_pylist(), batch.column(2).to_numpy().astype(np.int64)
                 columns.add(texts, shift)
-                kept.append((batch.column(0).to_numpy(), batch.column(1).to_numpy(), shift, np.array([len(x) for x in texts])))
+                kept.append((batch.column(0).to_numpy(), batch.column(1).to_numpy(), shift, np.array([len(x) for x in texts]), batch.column(4).to_numpy() == 1))
         if kept:
-            key, code, shift, size = (np.concatenate(x) for x in zip(*kept))
-            told = np.zeros(len(code), dtype=bool)  # equal pieces have equal repeats
-            told[np.unique(code, return_index=True)[1]] = True
+            key, code, shift, size, single = (np.concatenate(x) for x in zip(*kept))
+            whole = np.flatnonzero(~single)
+            yield pa.RecordBatch.from_arrays([pa.array(code[whole]), pa.array(np.zeros(len(whole), np.int64)), pa.array(size[whole])], ["of", "first", "after"])
             for at, first, after in repeated_starts(columns, key, shift, shift + size, length):
-                one = told[at]
+                one = single[at]
                 at, first, after = at[one], first[one], after[one]
                 yield pa.RecordBatch.from_arrays([pa.array(code[at]), pa.array(first - shift[at]), pa.array(after - 1 + length - shift[at])], ["of", "first", "after"])
         columns.file.close()
@@ -227,7 +228,10 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
 
     repeated = shared_hashes(documents.select(F.col("row").alias("doc_id"), "text"), anchors, occurs_again)
     candidates = documents.join(repeated, F.col("row") == F.col("owner")).select("doc_id", "text", "row", "hashes")
-    runs = candidates.mapInArrow(texts, "anchor long, piece long, shift int, bytes binary").repartition("anchor").mapInArrow(sort, "of long, first long, after long")
+    pieces = candidates.mapInArrow(texts, "anchor long, piece long, shift int, bytes binary").groupBy("piece").agg(
+        F.first("anchor").alias("anchor"), F.first("shift").alias("shift"), F.first("bytes", ignorenulls=True).alias("bytes"), F.count("*").alias("times"))
+    distinct = pieces.select("anchor", "piece", "shift", "bytes", "times").repartition("anchor")
+    runs = distinct.mapInArrow(sort, "of long, first long, after long")
     found = candidates.mapInArrow(places, "piece long, row long, start long").join(runs, F.col("piece") == F.col("of"))
     spans = found.select("row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("after")).alias("stop"))
     of_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).withColumnRenamed("row", "of")
