@@ -133,20 +133,20 @@ def forecast_last_run(knots: DataFrame, horizon: int = 30) -> DataFrame:
     return ahead.select("series_id", F.date_add("_last", F.col("horizon")).alias("date"), "horizon", value.alias("value"))
 
 
-def rolling_errors(knots: DataFrame, months: int = 12, horizon: int = 30) -> DataFrame:
-    """How well three forecasts would have done in the last ``months`` months of each series.
+def rolling_errors(knots: DataFrame, starts: int = 4, step_months: int = 3, horizon: int = 30) -> DataFrame:
+    """How well three forecasts would have done lately.
 
-    At the start of each of these months the series is forecast from what lies
-    before it, and the forecasts are held against the knots that followed.
+    Each series is forecast ``starts`` times from what lies before the start of
+    a month, the last time from its last month and ``step_months`` earlier each
+    time before.  The forecasts are held against the knots that followed.
     Columns: series_id, n_checked (knots) and the mean of |forecast - value| /
     |value| for the last trend run (error_run), for one line through all
     (error_line) and for the recent drift (error_drift).
     """
     ends = knots.groupBy("series_id").agg(F.trunc(F.max("date"), "month").alias("_end"))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda k: F.add_months("_end", -k))
-    cut = ends.select("series_id", F.explode(starts).alias("_start"))
+    cut = ends.select("series_id", F.explode(F.array(*[F.add_months("_end", -k * step_months) for k in range(starts)])).alias("_start"))
     past = knots.join(cut, "series_id").where(F.col("date") < F.col("_start"))
-    past = past.select(F.concat_ws("@", "series_id", "_start").alias("series_id"), "date", "value").checkpoint()
+    past = past.select(F.concat_ws("@", "series_id", "_start").alias("series_id"), "date", "value")
     models = {"error_run": forecast_last_run(past, horizon), "error_line": forecast_trend(past, horizon), "error_drift": forecast_drift(past, horizon, min_knots=2)}
     found = None
     for name, forecast in models.items():

@@ -18,7 +18,7 @@ from macroseries.operators.smoother import fill_gaps
 from macroseries.operators.trends import forecast_last_run, rolling_errors, trend_runs
 from macroseries.plans.history import CURRENT_SQL
 from macroseries.plans.tables import write_parquet
-from macroseries.session import run_folder
+from macroseries.session import run_folder, shared_dir
 from macroseries.sources.tables import read_table
 
 _DAILY_KNOTS = """
@@ -269,7 +269,8 @@ def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_break_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
     """Forecast of every series along its last trend, with the errors that this and two plainer forecasts made in the past year."""
-    knots = _knots(spark, data_dir)
+    shared_dir(spark)
+    knots = _knots(spark, data_dir).checkpoint()  # read by every forecast
     return forecast_last_run(knots, horizon).join(rolling_errors(knots, horizon=horizon), "series_id", "left")
 
 

@@ -65,7 +65,7 @@ def test_forecast_goes_on_with_the_last_trend(spark):
     assert {(r.series_id, r.horizon, r.date) for r in found} == {(s, h, first + dt.timedelta(days=1399 + h)) for s in ("line", "noise") for h in range(1, 6)}
     for r in found:
         assert r.value == pytest.approx(broken_line(1399 + r.horizon), abs=1e-6 if r.series_id == "line" else 0.02)
-    errors = {r.series_id: r for r in rolling_errors(knots, months=3).collect()}
+    errors = {r.series_id: r for r in rolling_errors(knots, starts=3, step_months=1).collect()}
     assert set(errors) == {"line", "noise"}
     assert errors["line"].error_run < 1e-6 < 0.1 < errors["line"].error_line
     assert errors["line"].n_checked == 3 * 30  # August, September and October, 30 days ahead each
