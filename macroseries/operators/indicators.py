@@ -66,7 +66,8 @@ def indicator_ratio(market: DataFrame, gdp: DataFrame, method: str = "linear",
     interp = {"linear": interp_linear, "spline": interp_spline}[method]
     gdp_daily = interp(gdp.select(F.col(key).alias("series_id"), "date", "value")).select(
         F.col("series_id").alias(key), "date", F.col("value").alias("gdp_value"))
-    joined = market.select(key, "date", F.col("value").alias("market_value")).join(gdp_daily, [key, "date"])
+    # Days are many more than the knots they come from, by which the planner sizes them: never broadcast them.
+    joined = market.select(key, "date", F.col("value").alias("market_value")).join(gdp_daily.hint("merge"), [key, "date"])
     return joined.select(key, "date", "market_value", "gdp_value",
                          _ratio("market_value", "gdp_value").alias("ratio"))
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 import tempfile
 
 import pytest
@@ -192,3 +193,15 @@ def test_landed_csv_feeds_load_like_table_rows(spark):
     got = sorted((r.series_id, r.date.isoformat(), r.value) for r in stage_increment(landed, empty).collect())
     assert got == [("AAA", "2024-01-02", 1.5), ("AAA", "2024-01-03", 0.0), ("AAA", "2024-01-04", 2.0),
                    ("BBB", "2024-01-02", 0.0), ("BBB", "2024-01-05", 0.0)]
+
+
+def test_interpolated_days_are_never_broadcast(spark):
+    from macroseries.operators.indicators import daily_ratio
+
+    catalog = spark.createDataFrame([("m", "A", "equity_index"), ("g", "A", "gdp")], "series_id string, region string, kind string")
+    # Two GDP figures 300 years apart: few knots, many days.
+    knots = [("g", dt.date(1700, 1, 1), 1.0), ("g", dt.date(2000, 1, 1), 3.0), ("m", dt.date(1850, 1, 1), 4.0)]
+    for method in ("linear",):
+        ratio = daily_ratio(spark.createDataFrame(knots, "series_id string, date date, value double"), catalog, method)
+        assert [(r.region, r.date) for r in ratio.collect()] == [("A", dt.date(1850, 1, 1))]
+        assert re.search(r"\w+Join", _plan(ratio)).group() == "SortMergeJoin"
