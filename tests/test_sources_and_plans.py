@@ -201,7 +201,7 @@ def test_interpolated_days_are_never_broadcast(spark):
     catalog = spark.createDataFrame([("m", "A", "equity_index"), ("g", "A", "gdp")], "series_id string, region string, kind string")
     # Two GDP figures 300 years apart: few knots, many days.
     knots = [("g", dt.date(1700, 1, 1), 1.0), ("g", dt.date(2000, 1, 1), 3.0), ("m", dt.date(1850, 1, 1), 4.0)]
-    for method in ("linear",):
+    for method in ("linear", "spline"):
         ratio = daily_ratio(spark.createDataFrame(knots, "series_id string, date date, value double"), catalog, method)
         assert [(r.region, r.date) for r in ratio.collect()] == [("A", dt.date(1850, 1, 1))]
         assert re.search(r"\w+Join", _plan(ratio)).group() == "SortMergeJoin"
