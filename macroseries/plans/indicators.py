@@ -194,9 +194,9 @@ def _paired_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def indicator_table(history: DataFrame, catalog: DataFrame, location: str,
                     method: str = "linear") -> DataFrame:
-    """Write the daily market-to-GDP indicator, partitioned by region."""
+    """Write the daily market-to-GDP indicator, partitioned by region with one file each."""
     ratio = ind.daily_ratio(knots(ind.paired_history(history, catalog)), catalog, method)
-    write_parquet(ratio, location, partition_by=("region",), sort_within=("date",))
+    write_parquet(ratio.repartition("region"), location, partition_by=("region",), sort_within=("date",))
     return history.sparkSession.read.schema(ratio.schema).parquet(location).select(
         "region", "date", "market_value", "gdp_value", "ratio")
 
