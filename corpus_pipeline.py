@@ -21,10 +21,14 @@ NEAR_PERCENT = 80
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter; name the language where it is missing and the labels teach one."""
+    """Drop documents without a letter; set ``lang`` to the language of the text.
+
+    The stated language stays only if no labels teach one.  The token ids carry
+    ``lang``, so that training data can be mixed by it.
+    """
     name = unused_name(docs, "language")
     found = language.with_language(docs.where(F.col("text").rlike(r"\p{L}")), language.learn_languages(docs), name)
-    return found.withColumn("lang", F.coalesce("lang", F.nullif(f"{name}.lang", F.lit(language.UNKNOWN)))).select(*docs.columns)
+    return found.withColumn("lang", F.coalesce(F.nullif(f"{name}.lang", F.lit(language.UNKNOWN)), "lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +63,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with digests of the ids and of the bytes they decode to."""
-    return bytebpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], bytebpe.RANKS_FILE))
+    """Token ids and language of every text, with digests of the ids and of the bytes they decode to."""
+    return bytebpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], bytebpe.RANKS_FILE), "lang")
 
 
 STAGES = [

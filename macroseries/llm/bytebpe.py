@@ -67,13 +67,15 @@ def encode(encoding, text: str | None) -> list[int]:
     return ids
 
 
-def encode_and_decode(documents: DataFrame, ranks_file: str) -> DataFrame:
+def encode_and_decode(documents: DataFrame, ranks_file: str, *keep: str) -> DataFrame:
     """Encode every text and decode its ids again.
 
     Takes ``doc_id`` and ``text``; returns for every row ``doc_id``, ``ids``,
     ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
-    ``decoded_sha256`` (of the decoded bytes).  A null text is empty.
+    ``decoded_sha256`` (of the decoded bytes), then the columns ``keep``.  A null text is empty.
     """
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
+    kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in texts.schema[2:])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_file)
@@ -84,9 +86,9 @@ def encode_and_decode(documents: DataFrame, ranks_file: str) -> DataFrame:
                     ids = encode(encoding, text.as_py())
                     rows.append((ids, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(encoding.decode_bytes(ids)).hexdigest()))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.list_(pa.int32()), pa.int64(), pa.string(), pa.string()))]
-                yield pa.RecordBatch.from_arrays([some.column(0), *columns], ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+                yield pa.RecordBatch.from_arrays([some.column(0), *columns, *some.columns[2:]], ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256", *keep])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return texts.mapInArrow(run, "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string" + kept)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 from oracles import SCHEMA, made_up_documents, sha
@@ -67,3 +68,16 @@ def test_columns_of_any_name_are_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
     assert sorted(tuple(r)[5:] for r in docs.collect()) == [tuple(names)] * 3
+
+
+def test_token_ids_carry_the_language_of_the_text(spark, tmp_path):
+    rng = random.Random(4)
+    common = {"en": "the house stands with three windows and that which they thought would be there".split(),
+              "de": "das haus steht mit drei fenstern und nicht weil sie dachten es würde dort sein".split()}
+    # Made-up sentences; the last document of either language has no label or a wrong one.
+    rows = [(k, " ".join(rng.choices(common[lang], k=60)), lang, "a", 1) for k, lang in enumerate(["en", "de"] * 30)]
+    rows[-2], rows[-1] = (*rows[-2][:2], None, "a", 1), (*rows[-1][:2], "en", "a", 1)
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("q", "another text")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert got == {k: ["en", "de"][k % 2] for k in range(60)}
