@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ("series_id", "date", "value", "vintage_date", "loaded_at")
@@ -31,21 +31,19 @@ def lookback_filter(history: DataFrame, as_of: str, days) -> DataFrame:
 def duplicate_audit(history: DataFrame) -> DataFrame:
     """Per series: rows, exact copies, and copies differing only in loaded_at.
 
-    The history is clustered once on (series_id, date); both distinct
-    counts then aggregate without another full shuffle, and a hot series
-    still spreads over many tasks because the date is part of the key.
+    The rows of a series and date are put in order once, so that copies follow
+    each other and are told by the row before.  A task holds its rows only for
+    that sort, and a hot series still spreads over many tasks by its dates.
     """
-    clustered = history.repartition("series_id", "date")
-    distinct_rows = clustered.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_value = distinct_rows.groupBy("series_id", "date", "value", "vintage_date").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct5"))
-    totals = per_value.groupBy("series_id").agg(
-        F.sum("_rows").alias("n_rows"), F.sum("_distinct5").alias("_d5"),
-        F.count(F.lit(1)).alias("_d4"))
-    return totals.select(
-        "series_id", F.col("n_rows").cast("bigint"),
-        (F.col("n_rows") - F.col("_d5")).cast("bigint").alias("n_exact_copies"),
-        (F.col("_d5") - F.col("_d4")).cast("bigint").alias("n_reappended"))
+    row = F.struct("value", "vintage_date")
+    in_order = Window.partitionBy("series_id", "date").orderBy("value", "vintage_date", "loaded_at")
+    compared = history.select(
+        "series_id", F.lag(row).over(in_order).eqNullSafe(row).alias("_copy"),
+        F.lag("loaded_at").over(in_order).eqNullSafe(F.col("loaded_at")).alias("_same_load"))
+    return compared.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_copy") & F.col("_same_load")).alias("n_exact_copies"),
+        F.count_if(F.col("_copy") & ~F.col("_same_load")).alias("n_reappended"))
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:

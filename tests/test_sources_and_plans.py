@@ -205,3 +205,14 @@ def test_interpolated_days_are_never_broadcast(spark):
         ratio = daily_ratio(spark.createDataFrame(knots, "series_id string, date date, value double"), catalog, method)
         assert [(r.region, r.date) for r in ratio.collect()] == [("A", dt.date(1850, 1, 1))]
         assert re.search(r"\w+Join", _plan(ratio)).group() == "SortMergeJoin"
+
+
+def test_duplicate_audit_sorts_rows_instead_of_holding_distinct_ones(spark):
+    from macroseries.sources.tables import SCHEMAS
+
+    day, load = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3)
+    rows = [("A", day, math.nan, None, load)] * 3 + [("A", day, math.nan, None, load + dt.timedelta(1))] + [("A", None, None, day, load)] * 2 + [("A", None, 0.0, day, load), ("A", None, -0.0, day, load)]
+    audit = history.hist.duplicate_audit(spark.createDataFrame(rows, SCHEMAS["observations"]))
+    assert [tuple(r) for r in audit.collect()] == [("A", 8, 4, 1)]
+    plan = _plan(audit).split("== Initial Plan ==")[0]
+    assert plan.count("HashAggregate") == 2 and "keys=[series_id" in plan and plan.count("Window") == 1
