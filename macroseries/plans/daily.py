@@ -23,6 +23,8 @@ from macroseries.sources.tables import SCHEMAS
 
 #: Downloads that one second's run can number.
 IDS_PER_SECOND = 10**9
+#: Bodies whose lines one task compares; a body of a few kilobytes in storage has thousands of lines.
+BODIES_PER_TASK = 64
 
 
 def store_downloads(requests: DataFrame, run_date: str, location: str) -> DataFrame:
@@ -93,7 +95,9 @@ def compare_with_history(labelled: DataFrame, history: DataFrame) -> DataFrame:
     The last line of a date counts.  A missing value equals a missing value.
     ``held_vintage`` is that of the value in history.
     """
-    rows = src.body_rows(labelled.where(F.col("status") == "ok")).select(
+    good = labelled.where(F.col("status") == "ok")
+    tasks = max(good.sparkSession.sparkContext.defaultParallelism, good.count() // BODIES_PER_TASK)
+    rows = src.body_rows(good.repartition(tasks, "fetch_id")).select(
         "series_id", iso_date("date").alias("date"), "line_no", without_missing(decimal_value("value")).alias("value"))
     feed = (rows.where(F.col("date").isNotNull()).groupBy("series_id", "date")
             .agg(F.max(F.struct("line_no", "value")).alias("_last"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -148,3 +149,12 @@ def test_a_late_run_still_makes_its_revisions_current(spark, catalog):
     assert run()["REV"] == (0, 0, 2)
     current = {(r.series_id, r.date): r.value for r in current_values(spark.table(history)).collect()}
     assert current["REV", D("2024-01-01")] == 2.0
+
+
+def test_lines_of_many_bodies_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(daily, "BODIES_PER_TASK", 2)
+    bodies = [(k, f"S{k}", "ok", f"DATE,S{k}\n2024-01-02,1.5\n") for k in range(40)]
+    labelled = spark.createDataFrame(bodies, "fetch_id long, series_id string, status string, body string")
+    found = daily.compare_with_history(labelled, spark.createDataFrame([], SCHEMAS["observations"]))
+    assert re.search(r"hashpartitioning\(fetch_id#\d+L, 20\)", found._jdf.queryExecution().executedPlan().toString())
+    assert {r.change for r in found.collect()} == {"new"} and found.count() == 40
