@@ -32,11 +32,12 @@ def store_downloads(requests: DataFrame, run_date: str, location: str) -> DataFr
 
     A failed download has a NULL body and its error, and does not stop the
     others.  Every download has its own ``fetch_id``; later runs have larger ones.
+    A request without a series or an address is left out.
     """
     spark = requests.sparkSession
     now = _dt.datetime.now(_dt.UTC)
     numbered = with_position(requests.select("series_id", "url").distinct(), [F.col("series_id"), F.col("url")], "_no")
-    answers = src.feed_fetch(numbered).join(numbered, ["series_id", "url"]).select(
+    answers = src.feed_fetch(numbered.dropna(subset=["series_id", "url"]), keep=("_no",)).select(
         (F.lit(int(now.timestamp()) * IDS_PER_SECOND) + F.col("_no")).alias("fetch_id"), "series_id",
         F.lit(run_date).cast("date").alias("run_date"), F.col("url").alias("request_url"), "http_status", "body", "error",
         F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz").alias("arrived_at"))

@@ -56,22 +56,28 @@ def _fetch_one(url: str, timeout: float) -> tuple[int | None, str | None, str |
         return None, None, f"{type(err).__name__}: {err}"
 
 
-def feed_fetch(requests: DataFrame, timeout: float = 10.0, parallelism: int | None = None) -> DataFrame:
+def feed_fetch(requests: DataFrame, timeout: float = 10.0, parallelism: int | None = None,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Download every (series_id, url) and return (series_id, url, http_status, body, error).
 
     Requests are spread over ``parallelism`` tasks (default: the session's
-    default parallelism); each task downloads its share one by one.
+    default parallelism); each task downloads its share one by one.  The
+    columns ``keep`` of a request follow its answer, so that answers need no
+    join to be told apart.
     """
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
+    asked = requests.select("series_id", "url", *keep)
+    schema = T.StructType([*FETCH_SCHEMA.fields, *asked.schema.fields[2:]])
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for first in range(0, len(pdf), HELD_BODIES):
                 some = pdf.iloc[first : first + HELD_BODIES]
                 out = [(sid, url, *_fetch_one(url, timeout)) for sid, url in zip(some["series_id"], some["url"])]
-                yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+                answers = pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+                yield answers.assign(**{name: some[name].to_numpy() for name in keep})
 
-    return requests.select("series_id", "url").repartition(n).mapInPandas(fetch, FETCH_SCHEMA)
+    return asked.repartition(n).mapInPandas(fetch, schema)
 
 
 def header_fields(body: Column) -> Column:

@@ -62,6 +62,16 @@ def test_fetched_feeds_land_as_raw_rows(spark, catalog):
     assert [(r.series_id, r.body) for r in errors] == [("GONE", None)]
 
 
+def test_downloaded_bodies_are_not_joined_or_broadcast(spark, catalog, monkeypatch):
+    stored, write = [], daily.write_parquet
+    monkeypatch.setattr(daily, "write_parquet", lambda df, *args: stored.append(df) or write(df, *args))
+    requests = catalog.select("series_id", catalog.feed_url.alias("url")).union(spark.createDataFrame([("NOWHERE", None)], "series_id string, url string"))
+    answers = daily.store_downloads(requests, "2024-01-05", run_folder(spark, "answers")).collect()
+    assert [r.series_id for r in sorted(answers, key=lambda r: r.fetch_id)] == sorted([*BODIES, "GONE"])
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[:plan.index("MapInPandas")]
+
+
 def test_files_load_by_their_header_names(spark, catalog, tmp_path):
     history = new_history(spark, "files", [("REV", D("2024-01-01"), 2.0, None, None)])
 
