@@ -75,13 +75,25 @@ def stream_distinct(spark: SparkSession, landing: str, out: str, checkpoint: str
     """Emit each distinct typed (series_id, date, value) once to ``out``.
 
     Seen keys live in the state store of the checkpoint, so repeats in
-    later files, and a restart, emit nothing twice.
+    later files, and a restart, emit nothing twice.  They are a streaming
+    aggregate, as that drops the repeats within a batch before the shuffle
+    and the state; a key is new if all its rows carry the time of one batch.
+    Each batch has its own folder, which a replay after a failure overwrites.
     """
+    keys = ["series_id", "date", "value"]
     typed = raw_stream(spark, landing, max_files).select(
-        "series_id", iso_date("date").alias("date"), decimal_value("value").alias("value"))
-    distinct = typed.where(F.col("date").isNotNull()).dropDuplicates(["series_id", "date", "value"])
-    _run(distinct.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.schema(distinct.schema).parquet(out)
+        "series_id", iso_date("date").alias("date"), decimal_value("value").alias("value"),
+        F.current_timestamp().alias("_at")).where(F.col("date").isNotNull())
+    seen = typed.groupBy(*keys).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    new = seen.where(F.col("_first") == F.col("_last")).select(*keys)
+    # Without landed files there is no batch, and the result is empty.
+    spark.createDataFrame([], new.schema).write.mode("ignore").parquet(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    _run(new.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return spark.read.schema(new.schema).parquet(out).select(*keys)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
