snapshot_changes: shuffle rows twice instead of three times, and narrower

Symptom: The comparison of landed files wrote and read about ten times as many MB to shuffles as the raw table holds.
Evidence: On 0.06 GB it wrote 586 MB and read 586 MB: 226 MB to find the value of each date in a file, 150 MB to join the files, 189 MB to bring the rows of a date together with three columns about their file.
Fix: The rows of a file go to one task from the start, so the join with the files needs no shuffle of its own. Files are numbered in their order, and a row takes only that number along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1478 -> 1183 s, shuffle 8.12 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7336 -> 5849 s, shuffle 55.61 -> 28.04 GB, spill 0.17 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 1644 -> 1198 s, shuffle 7.97 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from macroseries.functions.parse import decimal_value, is_readable_decimal, iso_date, without_missing
 from macroseries.functions.status import request_status
 from macroseries.operators.current import current_values
+from macroseries.operators.ordering import with_position
 from macroseries.operators.sequence import previous_row
 from macroseries.session import shared_dir
 
@@ -134,10 +135,14 @@ def latest_snapshot_rows(raw: DataFrame) -> DataFrame:
 
 def file_dates(raw: DataFrame) -> DataFrame:
     """Per file and valid date, the value of the row with the greatest line
-    number (a repeated line number keeps the larger value, NULL lowest)."""
+    number (a repeated line number keeps the larger value, NULL lowest).
+
+    The rows of a file go to one task, so a join by file that follows does
+    not shuffle them again.
+    """
     typed = raw.select("series_id", "fetch_id", "line_no", iso_date("date").alias("date"),
                        decimal_value("value").alias("value"))
-    return (typed.where(F.col("date").isNotNull())
+    return (typed.where(F.col("date").isNotNull()).repartition("series_id", "fetch_id")
             .groupBy("series_id", "fetch_id", "date")
             .agg(F.max(F.struct("line_no", "value")).alias("_last"))
             .select("series_id", "fetch_id", "date", F.col("_last.value").alias("value")))
@@ -147,23 +152,24 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     """Each landed file against the previous file of its series.
 
     Counts dates added, removed, changed and unchanged (NULL equals NULL).
-    Files are ordered by their latest arrival, then by fetch id.  The rows of
-    a date are put in that order, so a value's counterpart in the previous
-    file is the row before it.  Dates without one were added; dates of the
-    previous file that found none in this one were removed, and their number
-    is a difference of counts.
+    Files are ordered by their latest arrival, then by fetch id, and numbered
+    in that order.  The rows of a date are put in the order of their files, so
+    a value's counterpart in the previous file is the row before it.  Dates
+    without one were added; dates of the previous file that found none in this
+    one were removed, and their number is a difference of counts.
     """
     shared_dir(raw.sparkSession)
-    file, counterpart = ["series_id", "fetch_id"], Window.partitionBy("series_id", "date").orderBy("_arrived", "fetch_id")
+    file, counterpart = ["series_id", "fetch_id"], Window.partitionBy("series_id", "date").orderBy("_file")
     files = raw.groupBy(*file).agg(F.max("arrived_at").alias("_arrived"))
-    # One row per file: materialized once, as it is read by three joins.
-    files = previous_row(files, ["series_id"], "_arrived", ["fetch_id"], ["fetch_id"]).checkpoint()
-    dates = file_dates(raw).join(files, file)
-    in_both = F.lag("fetch_id").over(counterpart) == F.col("prev_fetch_id")
+    files = previous_row(files, ["series_id"], "_arrived", ["fetch_id"], ["fetch_id"])
+    files = with_position(files, [F.col("series_id"), F.col("_arrived"), F.col("fetch_id")], "_file")
+    # Of its file, a row takes only the number along to the rows of its date.
+    dates = file_dates(raw).join(files.select(*file, "_file"), file).select("series_id", "date", "_file", "value")
+    in_both = F.lag("_file").over(counterpart) == F.col("_file") - 1
     same = F.col("value").eqNullSafe(F.lag("value").over(counterpart))
-    counts = dates.select(*file, in_both.alias("_both"), same.alias("_same")).groupBy(*file).agg(
+    counts = dates.select("_file", in_both.alias("_both"), same.alias("_same")).groupBy("_file").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("_both").alias("_both"), F.count_if(F.col("_both") & F.col("_same")).alias("n_same"))
-    counts = files.join(counts, file, "left").fillna(0, ["_n", "_both", "n_same"]).checkpoint()
+    counts = files.join(counts, "_file", "left").fillna(0, ["_n", "_both", "n_same"]).checkpoint()
     before = counts.select("series_id", F.col("fetch_id").alias("prev_fetch_id"), F.col("_n").alias("_before"))
     return counts.join(before, ["series_id", "prev_fetch_id"], "left").select(
         "fetch_id", "series_id", "prev_fetch_id", (F.col("_n") - F.col("_both")).alias("n_added"),

@@ -177,6 +177,14 @@ def test_current_values_group_by_series_and_date(spark):
     assert "hashpartitioning(series_id" in plan and "date" in plan.split("hashpartitioning(")[1].split(")")[0]
 
 
+def test_rows_of_a_file_are_shuffled_once_to_join_their_file(spark):
+    from macroseries.operators.feeds import file_dates
+
+    raw = read_table(spark, data_dir("sf0.001"), "raw_observations")
+    files = raw.select("series_id", "fetch_id").hint("merge")
+    assert _plan(file_dates(raw).join(files, ["series_id", "fetch_id"])).count("Exchange hashpartitioning") == 2
+
+
 def test_landed_csv_feeds_load_like_table_rows(spark):
     from macroseries.plans.load import stage_increment
     from macroseries.sources.tables import SCHEMAS

@@ -78,6 +78,17 @@ def test_values_that_went_back(spark):
     assert rows(vintages.revision_reversals(history, raw)) == [("a", day, [1.0, 2.0, 1.0])]
 
 
+def test_each_file_against_the_one_before(spark):
+    # Made-up rows: repeated lines, unreadable text, no series, and a file whose last line came after the next file.
+    lines = [("a", 1, T1, 1, "2024-01-01", "1"), ("a", 1, T1, 2, "2024-01-02", "2"), ("a", 1, T1, 2, "2024-01-02", "2"), ("a", 1, T1, 3, "2024-01-03", "."), ("a", 1, T1, 4, "no date", "4"),
+             ("a", 3, T1, 1, "2024-01-02", "2.0"), ("a", 3, T3, 2, "2024-01-03", None), ("a", 3, T1, 3, "2024-01-04", "7"),
+             ("a", 2, T2, 1, "2024-01-02", "5"), ("a", 2, T2, 2, "2024-01-02", "2"), ("a", 2, T2, 3, "2024-01-03", "3"), ("a", 2, T2, 3, "2024-01-03", "x"),
+             ("b", 1, T1, 1, None, "1"), (None, 1, T1, 1, "2024-01-01", "1"), (None, 2, T1, 1, "2024-01-01", "1")]
+    assert rows(feeds.snapshot_changes(spark.createDataFrame(lines, RAW))) == [
+        (1, "a", None, 3, 0, 0, 0), (1, "b", None, 0, 0, 0, 0), (1, None, None, 0, 0, 0, 0),
+        (2, "a", 1, 0, 1, 1, 1), (2, None, 1, 0, 0, 0, 0), (3, "a", 2, 1, 0, 1, 1)]
+
+
 def test_history_against_the_latest_file(spark):
     lines = [(1, T1, 1, "2024-01-01", "7"), (2, T2, 1, "2024-01-02", "1"), (2, T2, 2, "2024-01-03", "2"), (2, T2, 3, "2024-01-04", "."), (2, T2, 4, "2024-01-06", "5")]
     raw = spark.createDataFrame([("a", *x) for x in lines], RAW)
