feed_history_reconcile: drop rows of older files before the shuffle

Symptom: The comparison of the latest files with history wrote and read four times as many MB to shuffles as its tables hold.
Evidence: On 0.09 GB it wrote 363 MB and read 363 MB. 281 MB of this were all raw rows, sent twice to a join that keeps only those of the latest file of each series.
Fix: Rows are first checked against the hash buckets of the latest files, a broadcast list of at most 262144 numbers, and only those that pass are joined. The dates of the latest files are computed once for both joins that read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1002 -> 673 s, shuffle 3.70 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.02 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4644 -> 2535 s, shuffle 22.17 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 6.12 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 966 -> 701 s, shuffle 3.65 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.19 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -18,6 +18,9 @@ from macroseries.operators.ordering import with_position
 from macroseries.operators.sequence import previous_row
 from macroseries.session import shared_dir
 
+# Bounds the list of bucket numbers that is broadcast to find the latest files.
+FILE_BUCKETS = 1 << 18
+
 
 def _with_headers(fetch_log: DataFrame, catalog: DataFrame) -> DataFrame:
     headers = catalog.select("series_id", "date_header", "value_header")
@@ -129,8 +132,18 @@ def latest_files(raw: DataFrame) -> DataFrame:
 
 
 def latest_snapshot_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row of each series' latest file."""
-    return raw.join(latest_files(raw).select("series_id", "fetch_id"), ["series_id", "fetch_id"], "left_semi")
+    """Every raw row of each series' latest file.
+
+    Most rows belong to older files and are dropped before the join shuffles
+    them: each file falls into one of ``FILE_BUCKETS`` by its hash, and only
+    buckets with a latest file are read further.  What is broadcast for this
+    is a list of bucket numbers, which stays small for any number of files.
+    """
+    file = ["series_id", "fetch_id"]
+    bucket = F.pmod(F.xxhash64(*file), F.lit(FILE_BUCKETS)).alias("_bucket")
+    latest = latest_files(raw).select(*file).where(F.col("series_id").isNotNull() & F.col("fetch_id").isNotNull())
+    likely = raw.select("*", bucket).join(F.broadcast(latest.select(bucket).distinct()), "_bucket", "left_semi").drop("_bucket")
+    return likely.join(latest, file, "left_semi")
 
 
 def file_dates(raw: DataFrame) -> DataFrame:
@@ -214,11 +227,14 @@ def reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
     one.  Rows without a real date don't count, also for which file is the
     latest.  Columns: series_id, date, finding, feed_value, history_value.
     """
+    shared_dir(raw.sparkSession)
     rows = raw.select("series_id", "fetch_id", "arrived_at", "line_no", iso_date("date").alias("date"),
                       without_missing(decimal_value("value")).alias("value")).where(F.col("date").isNotNull())
     feed = (latest_snapshot_rows(rows).groupBy("series_id", "date")
             .agg(F.max(F.struct("line_no", "value")).alias("_last"))
             .select("series_id", "date", F.col("_last.value").alias("feed_value"), F.lit(True).alias("_fed")))
+    # The dates of one file per series: materialized once, as they are read by two joins.
+    feed = feed.checkpoint()
     spans = feed.groupBy("series_id").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
     covered = history.join(spans, "series_id").where(F.col("date").between(F.col("_from"), F.col("_to")))
     held = current_values(covered).select("series_id", "date", without_missing("value").alias("history_value"),

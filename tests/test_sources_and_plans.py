@@ -185,6 +185,18 @@ def test_rows_of_a_file_are_shuffled_once_to_join_their_file(spark):
     assert _plan(file_dates(raw).join(files, ["series_id", "fetch_id"])).count("Exchange hashpartitioning") == 2
 
 
+def test_rows_of_older_files_are_dropped_before_the_shuffle(spark):
+    from macroseries.operators.feeds import latest_snapshot_rows
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(latest_snapshot_rows(read_table(spark, data_dir("sf0.001"), "raw_observations")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [_bucket" in plan.split("Exchange hashpartitioning(series_id")[1].split("Exchange")[0]
+
+
 def test_landed_csv_feeds_load_like_table_rows(spark):
     from macroseries.plans.load import stage_increment
     from macroseries.sources.tables import SCHEMAS

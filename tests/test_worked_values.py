@@ -95,3 +95,13 @@ def test_history_against_the_latest_file(spark):
     held = [("2024-01-01", 7.0), ("2024-01-02", 1.0), ("2024-01-03", 9.0), ("2024-01-04", 0.0), ("2024-01-05", 4.0)]
     history = spark.createDataFrame([("a", D(d), v, None, T1) for d, v in held], HISTORY)
     assert rows(feeds.reconcile(raw, history)) == [("a", D("2024-01-03"), "revised", 2.0, 9.0), ("a", D("2024-01-05"), "withdrawn", None, 4.0), ("a", D("2024-01-06"), "not_loaded", 5.0, None)]
+
+
+@pytest.mark.parametrize("buckets", [1, feeds.FILE_BUCKETS])
+def test_rows_of_the_latest_file(spark, monkeypatch, buckets):
+    monkeypatch.setattr(feeds, "FILE_BUCKETS", buckets)
+    # Made-up rows: a file whose lines came at different times, one with a repeated line, and rows without a series or file.
+    lines = [("a", 1, T2, 1, "2024-01-01", "1"), ("a", 2, T1, 1, "2024-01-01", "2"), ("a", 2, T3, 2, None, None), ("b", 1, T1, 1, "x", "1"), ("b", 2, T1, 1, "x", "1"), ("b", 2, T1, 1, "x", "1"),
+             (None, 1, T1, 1, "2024-01-01", "1"), ("c", None, T1, 1, "2024-01-01", "1")]
+    latest = feeds.latest_snapshot_rows(spark.createDataFrame(lines, RAW))
+    assert latest.columns == [c.split()[0] for c in RAW.split(", ")] and rows(latest) == sorted([lines[1], lines[2], lines[4], lines[5]], key=str)
